@@ -73,3 +73,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame to the shared checkpoint folder, cutting its lineage.
+
+    Requires ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context); a local-mode session without one gets a new temporary
+    folder.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
+        import tempfile
+
+        checkpoint_dir(spark, tempfile.mkdtemp(prefix="filingscope-ckpt-"))
+    return df.checkpoint(eager=True)
