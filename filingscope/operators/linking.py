@@ -146,6 +146,19 @@ FROM n JOIN organizations o ON o.ein = n.ein LEFT JOIN a ON a.filing_id = n.id
 """
 
 
+def worklist_eins(orgs: DataFrame, filings: DataFrame, state: str | None = None,
+                  force: bool = False) -> DataFrame:
+    """Canonical EINs that still need their filings fetched (all of them when ``force``)."""
+    o = orgs
+    if state:
+        o = o.filter(F.col("state") == state.upper())
+    cand = o.select(canonical_ein("ein").alias("ein")).filter(F.col("ein").isNotNull()).distinct()
+    if not force:
+        done = filings.select(canonical_ein("ein").alias("ein")).filter(F.col("ein").isNotNull())
+        cand = cand.join(done, "ein", "left_anti")
+    return cand
+
+
 def enrichment_worklist(orgs: DataFrame, filings: DataFrame, state: str | None = None, limit: int = 0,
                         force: bool = False) -> DataFrame:
     """EINs that still need their filings fetched, in EIN order, with 1-based positions.
@@ -154,13 +167,7 @@ def enrichment_worklist(orgs: DataFrame, filings: DataFrame, state: str | None =
     first rows come from a top-k, otherwise positions come from a
     distributed sort so the list never passes through one task.
     """
-    o = orgs
-    if state:
-        o = o.filter(F.col("state") == state.upper())
-    cand = o.select(canonical_ein("ein").alias("ein")).filter(F.col("ein").isNotNull()).distinct()
-    if not force:
-        done = filings.select(canonical_ein("ein").alias("ein")).filter(F.col("ein").isNotNull())
-        cand = cand.join(done, "ein", "left_anti")
+    cand = worklist_eins(orgs, filings, state, force)
     if limit and limit > 0:
         top = cand.orderBy("ein").limit(limit)
         return top.select("ein", F.row_number().over(Window.orderBy("ein")).cast("int").alias("position"))

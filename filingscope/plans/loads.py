@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import canonical_ein
-from ..operators.linking import enrichment_worklist
+from ..operators.linking import enrichment_worklist, worklist_eins
 from ..operators.maintenance import backfill_filing_fields, check_integrity
 from ..operators.metrics import derive_filing_metrics
 from ..operators.positions import ordered_position
@@ -192,7 +192,11 @@ def enrich_filings(docs: DataFrame, orgs: DataFrame, filings: DataFrame, state:
 def enrich_filings_with_marks(docs: DataFrame, orgs: DataFrame, filings: DataFrame, state: str | None = None,
                               limit: int = 0, force: bool = False,
                               now: dt.datetime | str | None = None) -> DataFrame:
-    work = enrichment_worklist(orgs, filings, state, limit, force).select(F.col("ein").alias("_w"))
+    if limit and limit > 0:
+        work = enrichment_worklist(orgs, filings, state, limit, force)
+    else:
+        work = worklist_eins(orgs, filings, state, force)
+    work = work.select(F.col("ein").alias("_w"))
     d = docs.join(work, canonical_ein(docs["ein"]) == work["_w"], "left_semi")
     valid, _ = filing_arrivals(d)
     return merge_filings(filings, valid, now)
