@@ -22,6 +22,7 @@ from .plans import directory, dossiers, loads, report
 from .sources import archives as A
 from .sources import documents, search_pages
 from .sources.warehouse import Warehouse, checkpoint_dir
+from .streaming import landed as SL
 
 
 def _w(spark: SparkSession, root: str) -> Warehouse:
@@ -368,3 +369,42 @@ def nightly_refresh(spark, root):
     out = loads.nightly_refresh(w.search_pages, w.org_documents, w.return_archives, w.organizations, w.filings,
                                 w.personnel, w.ai_analyses, w.run_ledger)
     return out["integrity"]
+
+
+# ---- streaming loads: run the stream over the landed table to its end, return the result
+
+def _stream_folder(spark, name):
+    out = scratch_folder(spark, name)
+    return out, f"{out}/_checkpoint"
+
+
+def stream_search_pages_ingest(spark, root):
+    w = _w(spark, root)
+    out, ck = _stream_folder(spark, "search-pages-stream")
+    s = SL.SearchPagesStream(spark, w.organizations, out)
+    SL.run_to_end(SL.landed_stream(spark, root, "search_pages", w.search_pages.schema), s.handle, ck)
+    return s.organizations()
+
+
+def stream_ingest_state_counts(spark, root):
+    w = _w(spark, root)
+    out, ck = _stream_folder(spark, "state-counts-stream")
+    s = SL.SearchPagesStream(spark, w.organizations, out)
+    SL.run_to_end(SL.landed_stream(spark, root, "search_pages", w.search_pages.schema), s.handle, ck)
+    return s.state_counts()
+
+
+def stream_filing_documents_enrich(spark, root):
+    w = _w(spark, root)
+    out, ck = _stream_folder(spark, "filing-documents-stream")
+    s = SL.FilingDocumentsStream(spark, w.organizations, w.filings, out)
+    SL.run_to_end(SL.landed_stream(spark, root, "org_documents", w.org_documents.schema), s.handle, ck)
+    return s.filings()
+
+
+def stream_return_archives_ingest(spark, root):
+    w = _w(spark, root)
+    out, ck = _stream_folder(spark, "return-archives-stream")
+    s = SL.ReturnArchivesStream(spark, w.organizations, w.filings, w.personnel, out)
+    SL.run_to_end(SL.landed_stream(spark, root, "return_archives", w.return_archives.schema), s.handle, ck)
+    return s.personnel()
