@@ -29,7 +29,6 @@ from ..functions.expr import canonical_ein
 from ..operators.linking import enrichment_worklist, worklist_eins
 from ..operators.maintenance import backfill_filing_fields, check_integrity
 from ..operators.metrics import derive_filing_metrics
-from ..operators.positions import ordered_position
 from ..sources import archives as A
 from ..sources.documents import FILING_FIELDS, parse_filing_documents
 from ..sources.warehouse import materialize
@@ -285,11 +284,8 @@ def personnel_arrivals(archives: DataFrame, orgs: DataFrame, filings: DataFrame,
     parsed = A.parse_members(A.unpack_archives(A.select_archives(archives, years, suffixes, max_mb)))
     ok = parsed.filter((F.col("status") == "ok") & ~F.col("bad_value"))
     plan = _return_plan(ok, orgs, filings, personnel).filter(F.col("decision") == "load")
-    people = A.officer_rows(plan.withColumn("status", F.lit("ok")))
-    ids = plan.select("path", "member_index", "filing_id")
-    return people.join(ids, ["path", "member_index"], "inner").withColumn(
-        "seq", F.struct("archive_year", "suffix", "member_name", "group_index")
-    )
+    people = A.officer_rows(plan.withColumn("status", F.lit("ok")), carry=("filing_id",))
+    return people.withColumn("seq", F.struct("archive_year", "suffix", "member_name", "group_index"))
 
 
 PERSON_KEY = ("ein", "tax_prd_yr", "person_name", "title")
@@ -298,8 +294,9 @@ PERSON_KEY = ("ein", "tax_prd_yr", "person_name", "title")
 def merge_personnel(current: DataFrame, arrivals: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """Insert arrivals whose key is new; the first arrival wins and current rows never change.
 
-    New ids continue after the current maximum, numbered by a distributed
-    sort of the new keys.
+    New ids lie above the current maximum: each task numbers its rows in key
+    order (``monotonically_increasing_id`` after a sort within partitions),
+    which is unique across tasks and stable when a task is re-run.
     """
     payload = F.struct("filing_id", "compensation", "related_comp", "other_comp", "hours_per_week", "is_officer",
                        "is_key_employee")
@@ -307,9 +304,10 @@ def merge_personnel(current: DataFrame, arrivals: DataFrame, now: dt.datetime |
     cur_keys = current.select(canonical_ein("ein").alias("ein"), "tax_prd_yr", "person_name", "title")
     new = first.join(cur_keys, list(PERSON_KEY), "left_anti")
     base = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_k", F.lit(1))
-    numbered = ordered_position(new, [], [F.col(c).asc() for c in PERSON_KEY], "_pos")
     rows = (
-        numbered.withColumn("_k", F.lit(1))
+        new.sortWithinPartitions(*PERSON_KEY)
+        .withColumn("_pos", F.monotonically_increasing_id() + 1)
+        .withColumn("_k", F.lit(1))
         .join(F.broadcast(base), "_k", "inner")
         .withColumn("id", (F.col("_base") + F.col("_pos")).cast("bigint"))
         .withColumn("ingested_at", _ts(now))

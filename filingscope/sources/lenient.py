@@ -102,3 +102,13 @@ def parse_json_text(text: Column) -> Column:
     """
     fixed = F.regexp_replace(text, r"([:\[,]\s*)(-?Infinity|NaN)(?=\s*[,}\]])", '$1"$2"')
     return F.try_parse_json(fixed)
+
+
+def evaluate_once(df, name: str, expr: Column):
+    """Add ``name`` = ``expr``, evaluated once per row even if later filters test it.
+
+    The value goes through a one-element explode: a filter on the result
+    cannot be pushed below the Generate, so an expensive parse is never
+    copied into a pushed-down predicate and evaluated a second time.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
