@@ -87,3 +87,27 @@ __all__ = [
     "normalized_names",
     "label_sectors",
 ]
+
+
+TOTAL_COMPENSATION_SQL = """
+SELECT id, ein, tax_prd_yr, compensation + related_comp + other_comp AS total_comp,
+       coalesce(compensation + related_comp + other_comp > 0, false) AS is_paid
+FROM personnel
+"""
+
+NORMALIZED_NAMES_SQL = r"""
+SELECT ein, name, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS name_normalized FROM organizations
+"""
+
+LABEL_SECTORS_SQL = """
+SELECT ein, ntee_code, CASE WHEN length(ntee_code) > 0 THEN substr(ntee_code, 1, 1) END AS sector_letter,
+       CASE WHEN ntee_code IS NULL OR ntee_code = '' THEN ''
+            WHEN substr(ntee_code, 1, 1) IN ('E','F','G','H','I','J','K','L','M','P','Q','T')
+            THEN ntee_code || ' — ' || CASE substr(ntee_code, 1, 1)
+                 WHEN 'E' THEN 'Health – General' WHEN 'F' THEN 'Mental Health' WHEN 'G' THEN 'Disease & Disorders'
+                 WHEN 'H' THEN 'Medical Research' WHEN 'I' THEN 'Crime & Legal' WHEN 'J' THEN 'Employment'
+                 WHEN 'K' THEN 'Food & Nutrition' WHEN 'L' THEN 'Housing' WHEN 'M' THEN 'Public Safety'
+                 WHEN 'P' THEN 'Human Services' WHEN 'Q' THEN 'International' WHEN 'T' THEN 'Philanthropy' END
+            ELSE ntee_code END AS sector_label
+FROM organizations
+"""

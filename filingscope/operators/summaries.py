@@ -357,3 +357,32 @@ def revenue_bands(filings: DataFrame, steps: int = 40) -> DataFrame:
         F.element_at("edges", F.col("band") + 1).alias("band_lo"),
         F.when(F.col("band") < steps - 1, F.element_at("edges", F.col("band") + 2)).alias("band_hi"),
     )
+
+
+OUTLOOK_DISTRIBUTION_SQL = f"""
+WITH a AS (SELECT tax_prd_yr, nullif(lower(regexp_replace(outlook, '^\\s+|\\s+$', '', 'g')), '') AS outlook_clean
+           FROM ai_analyses),
+g AS (SELECT tax_prd_yr, outlook_clean, count(*) AS analyses FROM a GROUP BY ALL),
+y AS (SELECT *, sum(analyses) OVER (PARTITION BY tax_prd_yr) AS n FROM g)
+SELECT tax_prd_yr, outlook_clean, analyses, {sql_pct("analyses", "n")} AS share_pct FROM y
+"""
+
+LOADED_RETURN_KEYS_SQL = """
+WITH p AS (SELECT regexp_replace(ein, '[\\s-]', '', 'g') AS s, tax_prd_yr, ingested_at FROM personnel),
+c AS (SELECT CASE WHEN regexp_full_match(s, '[0-9]+') THEN lpad(CAST(CAST(s AS HUGEINT) AS VARCHAR), 9, '0') END
+             AS ein, tax_prd_yr, ingested_at FROM p)
+SELECT ein, tax_prd_yr, count(*) AS rows, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM c WHERE ein IS NOT NULL AND tax_prd_yr IS NOT NULL GROUP BY ein, tax_prd_yr
+"""
+
+REVENUE_BANDS_SQL = """
+WITH q AS (SELECT id, ein, tax_prd, totrevenue FROM filings WHERE totrevenue >= 10000000 AND compnsatncurrofcr >= 50000),
+b AS (SELECT CASE WHEN coalesce(min(totrevenue), 0) = 0 THEN 10000000 ELSE min(totrevenue) END AS lo,
+             CASE WHEN coalesce(max(totrevenue), 0) = 0 THEN 1000000000 ELSE max(totrevenue) END AS hi FROM q),
+e AS (SELECT i, CAST(floor(exp(ln(lo) + (i / 40.0) * (ln(hi) - ln(lo))) + 0.5) AS BIGINT) AS edge
+      FROM b, range(0, 41) r(i)),
+t AS (SELECT q.*, greatest((SELECT count(*) FROM e WHERE e.i < 40 AND e.edge <= q.totrevenue) - 1, 0) AS band FROM q)
+SELECT t.id, t.ein, t.tax_prd, t.totrevenue, CAST(t.band AS INTEGER) AS band, lo.edge AS band_lo,
+       CASE WHEN t.band < 39 THEN hi.edge END AS band_hi
+FROM t JOIN e lo ON lo.i = t.band JOIN e hi ON hi.i = t.band + 1
+"""

@@ -312,3 +312,38 @@ __all__ = [
     "revenue_growth_leaders",
     "filing_history",
 ]
+
+
+_LENIENT_CHANGES_SQL = f"""
+WITH t AS (SELECT *, compensation + coalesce(related_comp, 0) + coalesce(other_comp, 0) AS total_comp FROM personnel),
+l AS (SELECT *, lag(total_comp) OVER (PARTITION BY ein, person_name ORDER BY tax_prd_yr NULLS FIRST,
+             title NULLS FIRST, id) AS prior FROM t),
+c AS (SELECT *, total_comp - prior AS chg,
+             CASE WHEN prior > 0 THEN {sql_pct("(total_comp - prior)", "prior")} END AS pct FROM l)
+"""
+
+FLAG_COMPENSATION_CHANGES_SQL = _LENIENT_CHANGES_SQL + """
+SELECT id, ein, tax_prd_yr, person_name, title, chg AS comp_change_dollars, pct AS comp_change_pct,
+       coalesce(abs(pct) > 20, false) AS big,
+       CASE WHEN chg > 0 THEN 'pos' WHEN chg < 0 THEN 'neg' ELSE '' END AS direction,
+       CASE WHEN coalesce(abs(pct) > 20, false) THEN 'big' WHEN chg > 0 THEN 'pos' WHEN chg < 0 THEN 'neg' ELSE '' END
+         AS flag
+FROM c
+"""
+
+TOP_PAID_PERSONNEL_SQL = _LENIENT_CHANGES_SQL + """
+SELECT * FROM (
+  SELECT ein, tax_prd_yr, CAST(row_number() OVER (PARTITION BY ein, tax_prd_yr ORDER BY total_comp DESC,
+         person_name, title, id) AS INTEGER) AS position, person_name, title, total_comp, pct AS comp_change_pct
+  FROM c WHERE total_comp > 0) WHERE position <= 20
+"""
+
+ACTIVE_YEAR_ROSTERS_SQL = _LENIENT_CHANGES_SQL + f"""
+, a AS (SELECT ein, max({sql_tax_year()}) AS active_year FROM filings GROUP BY ein)
+SELECT c.ein, a.active_year,
+       CAST(row_number() OVER (PARTITION BY c.ein ORDER BY total_comp DESC NULLS LAST, person_name NULLS FIRST,
+            title NULLS FIRST, id) AS INTEGER) AS position,
+       person_name, title, hours_per_week, is_officer, is_key_employee, compensation AS base_comp, related_comp,
+       other_comp, total_comp, prior AS prior_yr_total_comp, chg AS comp_change_dollars, pct AS comp_change_pct
+FROM c JOIN a ON a.ein = c.ein AND a.active_year = c.tax_prd_yr
+"""

@@ -55,6 +55,18 @@ CASES = {
     "check_integrity": (lambda w: maintenance.check_integrity(w.organizations, w.filings, w.personnel,
                                                               w.ai_analyses, w.run_ledger),
                         maintenance.CHECK_INTEGRITY_SQL),
+    "total_compensation": (lambda w: metrics.total_compensation(w.personnel), metrics.TOTAL_COMPENSATION_SQL),
+    "normalized_names": (lambda w: metrics.normalized_names(w.organizations), metrics.NORMALIZED_NAMES_SQL),
+    "label_sectors": (lambda w: metrics.label_sectors(w.organizations), metrics.LABEL_SECTORS_SQL),
+    "flag_compensation_changes": (lambda w: trends.flag_compensation_changes(w.personnel),
+                                  trends.FLAG_COMPENSATION_CHANGES_SQL),
+    "top_paid_personnel": (lambda w: trends.top_paid_personnel(w.personnel), trends.TOP_PAID_PERSONNEL_SQL),
+    "active_year_rosters": (lambda w: trends.active_year_rosters(w.filings, w.personnel),
+                            trends.ACTIVE_YEAR_ROSTERS_SQL),
+    "outlook_distribution": (lambda w: summaries.outlook_distribution(w.ai_analyses),
+                             summaries.OUTLOOK_DISTRIBUTION_SQL),
+    "loaded_return_keys": (lambda w: summaries.loaded_return_keys(w.personnel), summaries.LOADED_RETURN_KEYS_SQL),
+    "revenue_bands": (lambda w: summaries.revenue_bands(w.filings), summaries.REVENUE_BANDS_SQL),
 }
 
 FOLDERS = ("sf0.01", "odd")
