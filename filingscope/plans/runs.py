@@ -91,3 +91,34 @@ def run_ingest_personnel(spark: SparkSession, root: str, out: str, years: Sequen
                                          suffixes, max_mb)
     save_table(report, table_path(out, "personnel_load_runs"))
     return spark.read.parquet(table_path(out, "personnel_load_runs"))
+
+
+def run_backfill_filing_fields(spark: SparkSession, root: str, out: str) -> str:
+    """Rewrite filings with the promoted JSON fields and the derived metrics stored as columns."""
+    from ..operators.maintenance import backfill_filing_fields
+    from ..operators.metrics import derive_filing_metrics
+
+    filings = Warehouse(spark, root).filings
+    stored = [c for c in filings.columns if c not in ("tax_prd_yr", "surplus", "margin_pct", "program_rev_pct")]
+    return save_table(derive_filing_metrics(backfill_filing_fields(filings.select(*stored))),
+                      table_path(out, "filings"))
+
+
+def run_canonicalize_eins(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Rewrite the four EIN-keyed tables with canonical EINs; quarantine rows whose EIN is unreadable."""
+    from ..operators.maintenance import EIN_TABLES, canonical_tables
+
+    w = Warehouse(spark, root)
+    kept, rejects = canonical_tables(*[getattr(w, t) for t in EIN_TABLES])
+    paths = {t: save_table(df, table_path(out, t)) for t, df in kept.items()}
+    paths["rejected_eins"] = save_table(rejects, table_path(out, "rejected_eins"))
+    return paths
+
+
+def run_delete_organizations(spark: SparkSession, root: str, out: str, eins=(), filing_ids=()) -> dict[str, str]:
+    """Write the four tables without the deleted organizations, filings and their dependants."""
+    from ..operators.maintenance import tables_after_delete
+
+    w = Warehouse(spark, root)
+    after = tables_after_delete(w.organizations, w.filings, w.personnel, w.ai_analyses, eins, filing_ids)
+    return {t: save_table(df, table_path(out, t)) for t, df in after.items()}

@@ -86,3 +86,16 @@ def test_parsed_rows_split_into_valid_and_rejected(spark):
 
     total = parse_filing_documents(loads.latest_documents(w.org_documents)).count()
     assert valid.count() + rejected.count() == total
+
+
+def test_table_rewrites(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.01")
+    path = runs.run_backfill_filing_fields(spark, root, os.path.join(scratch_dir, "b"))
+    f = spark.read.parquet(path)
+    assert {"tax_prd_yr", "margin_pct", "royaltsinc"} <= set(f.columns)
+    assert f.count() == spark.read.parquet(os.path.join(root, "filings.parquet")).count()
+    paths = runs.run_canonicalize_eins(spark, root, os.path.join(scratch_dir, "c"))
+    orgs = spark.read.parquet(paths["organizations"])
+    assert orgs.filter(~F.col("ein").rlike("^[0-9]{9,}$")).count() == 0
+    gone = runs.run_delete_organizations(spark, root, os.path.join(scratch_dir, "d"), eins=["999812345"])
+    assert spark.read.parquet(gone["personnel"]).filter(F.col("ein") == "999812345").count() == 0
