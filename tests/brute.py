@@ -190,7 +190,11 @@ def return_officers(root: str) -> tuple[list[tuple], list[tuple]]:
             if root_el is not None:
                 if not root_el.tag.startswith("{" + NS + "}"):
                     status = "namespace"
-                q = lambda t: "{%s}%s" % (root_el.tag[1:].split("}")[0], t)
+                ns = root_el.tag[1:].split("}")[0]
+
+                def q(t, ns=ns):
+                    return "{%s}%s" % (ns, t)
+
                 e = root_el.find(f"{q('ReturnHeader')}/{q('Filer')}/{q('EIN')}")
                 t = root_el.find(f"{q('ReturnHeader')}/{q('TaxPeriodEndDt')}")
                 ein = canon(e.text) if e is not None else None
