@@ -13,8 +13,10 @@ sort instead:
    and turn the counts into per-group offsets with a small window;
 4. join the offsets back: position = offset + index within the task.
 
-The order must be total (end it with a unique column) so that every read of
-the sorted data agrees on which row is where.
+The numbered rows are checkpointed before they are counted and joined:
+both reads then see the same partition of every row, whatever the range
+boundaries a re-run would sample.  The order must be total (end it with a
+unique column) so positions are deterministic.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.warehouse import materialize
+
 
 def ordered_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                      name: str = "position") -> DataFrame:
@@ -35,6 +39,7 @@ def ordered_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    sorted_df = materialize(sorted_df)
     counts = sorted_df.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
