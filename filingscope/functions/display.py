@@ -1,4 +1,4 @@
-"""Display formatting for cards and briefs, as the explorer page renders them.
+"""Display formatting for cards and briefs.
 
 Money is abbreviated (`$1.2B`, `$3.4M`, `$57K`, `$999`) with a leading minus
 and an em dash for missing values.  One-decimal text follows JavaScript's

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .expr import col
 
-# Display labels of the NTEE major groups the explorer names, by first letter.
+# Display labels of NTEE major groups, by first letter.
 SECTOR_LABELS = {
     "E": "Health – General",
     "F": "Mental Health",

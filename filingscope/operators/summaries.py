@@ -33,9 +33,12 @@ def working_set_size(filings: DataFrame) -> DataFrame:
     NULL) in one aggregation.
     """
     p = plausible(filings).select("ein", "tax_prd_yr")
-    return p.rollup("tax_prd_yr").agg(
-        F.count_distinct("ein").alias("organizations"), F.count(F.lit(1)).alias("filings")
+    years = p.rollup("tax_prd_yr").agg(
+        F.count_distinct("ein").alias("organizations"), F.count(F.lit(1)).alias("filings"),
+        F.grouping("tax_prd_yr").alias("_all"),
     )
+    # Filings without a readable year count in the total only.
+    return years.filter((F.col("_all") == 1) | F.col("tax_prd_yr").isNotNull()).drop("_all")
 
 
 WORKING_SET_SIZE_SQL = f"""
@@ -44,7 +47,8 @@ WITH p AS (
                         {sql_pct("(totrevenue - totfuncexpns)", "totrevenue")} AS margin_pct
                  FROM filings WHERE totrevenue >= 10000000)
   WHERE margin_pct IS NULL OR margin_pct BETWEEN -100 AND 100)
-SELECT tax_prd_yr, count(DISTINCT ein) AS organizations, count(*) AS filings FROM p GROUP BY tax_prd_yr
+SELECT tax_prd_yr, count(DISTINCT ein) AS organizations, count(*) AS filings FROM p
+WHERE tax_prd_yr IS NOT NULL GROUP BY tax_prd_yr
 UNION ALL
 SELECT NULL, count(DISTINCT ein), count(*) FROM p
 """

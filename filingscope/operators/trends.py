@@ -10,6 +10,8 @@ shuffle) or the distributed positions of ``positions.ordered_position``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -155,8 +157,8 @@ def top_paid_personnel(personnel: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def active_years(filings: DataFrame, year: int | None = None) -> DataFrame:
-    """Per filing EIN: the active year and the chosen filing's columns.
+def active_years(filings: DataFrame, year: int | None = None, columns: Sequence[str] = ()) -> DataFrame:
+    """Per filing EIN: the active year and the named columns of the chosen filing, as ``f``.
 
     active_year is the requested year, else the newest filing's tax year.
     The chosen filing is the newest filing of the active year, else the
@@ -164,7 +166,7 @@ def active_years(filings: DataFrame, year: int | None = None) -> DataFrame:
     the shuffle to one row per EIN per task.
     """
     m = derive_filing_metrics(filings)
-    payload = F.struct(*[F.col(c) for c in m.columns])
+    payload = F.struct(*dict.fromkeys(["tax_prd_yr", *columns]))
     newest_order = F.struct(F.col("tax_prd_yr"), F.col("tax_prd"), F.col("id"))
     aggs = [F.max_by(payload, newest_order).alias("newest")]
     if year:
@@ -185,7 +187,10 @@ def active_years(filings: DataFrame, year: int | None = None) -> DataFrame:
 
 def active_filings(filings: DataFrame, year: int | None = None) -> DataFrame:
     """The filing of a requested year per EIN, falling back to the newest."""
-    a = active_years(filings, year)
+    a = active_years(filings, year, (
+        "id", "tax_prd", "form_type", "totrevenue", "totfuncexpns", "surplus", "margin_pct", "noemployees",
+        "compnsatncurrofcr",
+    ))
     return a.select(
         "ein", "active_year", "year_found", F.col("f.id").alias("filing_id"), "f.tax_prd", "f.tax_prd_yr",
         "f.form_type", "f.totrevenue", "f.totfuncexpns", "f.surplus", "f.margin_pct", "f.noemployees",

@@ -37,15 +37,14 @@ def organization_dossiers(filings: DataFrame, orgs: DataFrame, eins: Iterable[st
     filings_arr = hist.groupBy("ein").agg(
         F.array_sort(F.collect_list(F.struct("position", *HISTORY_COLUMNS))).alias("_h")
     ).select("ein", F.transform("_h", lambda s: s.dropFields("position")).alias("filings"))
-    act = active_years(f, year).select(
+    renamed = {"id": "filing_id", "compnsatncurrofcr": "total_officer_comp_filing"}
+    detail = (
+        "id", "tax_prd", "tax_prd_yr", "form_type", "totrevenue", "totfuncexpns", "surplus", "margin_pct",
+        "totassetsend", "netassetsend", "noemployees", "prgmservrev", "program_rev_pct", "compnsatncurrofcr",
+    )
+    act = active_years(f, year, detail).select(
         "ein", "active_year",
-        F.struct(*[F.col(f"f.{c}").alias(a) for c, a in (
-            ("id", "filing_id"), ("tax_prd", "tax_prd"), ("tax_prd_yr", "tax_prd_yr"), ("form_type", "form_type"),
-            ("totrevenue", "totrevenue"), ("totfuncexpns", "totfuncexpns"), ("surplus", "surplus"),
-            ("margin_pct", "margin_pct"), ("totassetsend", "totassetsend"), ("netassetsend", "netassetsend"),
-            ("noemployees", "noemployees"), ("prgmservrev", "prgmservrev"), ("program_rev_pct", "program_rev_pct"),
-            ("compnsatncurrofcr", "total_officer_comp_filing"),
-        )]).alias("active_filing"),
+        F.struct(*[F.col(f"f.{c}").alias(renamed.get(c, c)) for c in detail]).alias("active_filing"),
     )
     org = orgs.select(
         "ein",
@@ -61,7 +60,7 @@ def organization_dossiers(filings: DataFrame, orgs: DataFrame, eins: Iterable[st
 
 def summary_cards(filings: DataFrame) -> DataFrame:
     """The four display cards of each organization's newest filing."""
-    a = active_years(filings)
+    a = active_years(filings, columns=("totrevenue", "margin_pct", "noemployees", "compnsatncurrofcr"))
     return a.select(
         "ein", "active_year",
         money("f.totrevenue").alias("revenue_card"),
@@ -81,11 +80,10 @@ def _fin_line(year, revenue, surplus, margin, employees):
 
 
 BRIEF_QUESTIONS = (
-    "Questions for the reviewer:",
-    "1. How healthy are the finances, judging by revenue, surplus and margin over the years above?",
-    "2. What stands out in how executive pay is set and how it has moved?",
-    "3. Which figures look unusual and deserve a closer look?",
-    "4. In one sentence, what is the outlook for this organization?",
+    "Before signing off:",
+    "- Name any year above whose source return should be read in full, and why.",
+    "- Say whether headcount and revenue moved together; if not, since when.",
+    "- Check that nobody is listed twice under different titles.",
 )
 
 

@@ -188,16 +188,21 @@ def enrich_filings(docs: DataFrame, orgs: DataFrame, filings: DataFrame, state:
     return enrich_filings_with_marks(docs, orgs, filings, state, limit, force, now).drop("_written")
 
 
-def enrich_filings_with_marks(docs: DataFrame, orgs: DataFrame, filings: DataFrame, state: str | None = None,
-                              limit: int = 0, force: bool = False,
-                              now: dt.datetime | str | None = None) -> DataFrame:
+def worklist_documents(docs: DataFrame, orgs: DataFrame, filings: DataFrame, state: str | None = None,
+                       limit: int = 0, force: bool = False) -> DataFrame:
+    """The landed documents of organizations on the enrichment worklist."""
     if limit and limit > 0:
         work = enrichment_worklist(orgs, filings, state, limit, force)
     else:
         work = worklist_eins(orgs, filings, state, force)
     work = work.select(F.col("ein").alias("_w"))
-    d = docs.join(work, canonical_ein(docs["ein"]) == work["_w"], "left_semi")
-    valid, _ = filing_arrivals(d)
+    return docs.join(work, canonical_ein(docs["ein"]) == work["_w"], "left_semi")
+
+
+def enrich_filings_with_marks(docs: DataFrame, orgs: DataFrame, filings: DataFrame, state: str | None = None,
+                              limit: int = 0, force: bool = False,
+                              now: dt.datetime | str | None = None) -> DataFrame:
+    valid, _ = filing_arrivals(worklist_documents(docs, orgs, filings, state, limit, force))
     return merge_filings(filings, valid, now)
 
 
@@ -365,7 +370,7 @@ def personnel_load_report(archives: DataFrame, orgs: DataFrame, filings: DataFra
     per_return = plan.groupBy("path").agg(
         F.count_if(F.col("decision") == "load").alias("matched"),
         F.count_if(F.col("decision") != "load").alias("skipped"),
-        F.count_if((F.col("decision") != "untracked") & (F.size("_named") == 0)).alias("tracked_without_officers"),
+        F.count_if((F.col("decision") != "untracked") & (F.coalesce(F.size("_named"), F.lit(0)) == 0)).alias("tracked_without_officers"),
     )
     rejected = parsed.filter((F.col("status") != "ok") | F.col("bad_value")).groupBy("path").agg(
         F.count(F.lit(1)).alias("rejected")

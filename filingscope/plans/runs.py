@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..sources import archives as A
 from ..sources.search_pages import ALL_STATES
-from ..sources.warehouse import Warehouse, save_table, table_path
+from ..sources.warehouse import Warehouse, materialize, save_table, table_path
 from . import loads
 
 
@@ -55,9 +55,10 @@ def run_enrich_filings(spark: SparkSession, root: str, out: str, state: str | No
     """Load the worklist's landed documents into a new filings table and mark organizations refreshed."""
     started = _now(now)
     w = Warehouse(spark, root)
-    merged = loads.enrich_filings_with_marks(w.org_documents, w.organizations, w.filings, state, limit, force,
-                                             started).checkpoint()
-    _, rejected = loads.filing_arrivals(w.org_documents)
+    merged = materialize(loads.enrich_filings_with_marks(w.org_documents, w.organizations, w.filings, state, limit,
+                                                         force, started))
+    _, rejected = loads.filing_arrivals(
+        loads.worklist_documents(w.org_documents, w.organizations, w.filings, state, limit, force))
     written = merged.filter("_written").count()
     n_rejected = rejected.count()
     if not dry_run:
@@ -90,6 +91,11 @@ def run_ingest_personnel(spark: SparkSession, root: str, out: str, years: Sequen
     report = loads.personnel_load_report(w.return_archives, w.organizations, w.filings, w.personnel, years,
                                          suffixes, max_mb)
     save_table(report, table_path(out, "personnel_load_runs"))
+    report = spark.read.parquet(table_path(out, "personnel_load_runs"))
+    matched, skipped, inserted, rejected = report.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("matched", "skipped", "inserted", "rejected")]).first()
+    _finish(spark, w, out, "05_personnel", False, matched + skipped + rejected, inserted, rejected, started,
+            f"years={','.join(map(str, years))}")
     return spark.read.parquet(table_path(out, "personnel_load_runs"))
 
 

@@ -76,3 +76,30 @@ def test_backfill_reads_raw_json_and_keeps_values_when_absent(spark):
     assert got == {1: (1600, True, "7"), 2: (5, None, "3"), 3: (9, False, "4"), 4: (8, None, None)}
     twice = maintenance.backfill_filing_fields(once)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_white_space_inside_a_stored_ein_is_unreadable(spark):
+    from filingscope.operators import maintenance
+
+    rows = spark.createDataFrame([(" 12-3456789 ",), ("12 3456789",)], "ein string")
+    none = rows.limit(0)
+    found = {r["stored_ein"]: r["canonical"] for r in maintenance.canonicalize_table_eins(rows, none, none, none).collect()}
+    assert found == {" 12-3456789 ": "123456789", "12 3456789": None}
+
+
+def test_filings_without_a_year_add_no_row_to_the_working_set(spark):
+    from filingscope.operators import summaries
+
+    rows = spark.createDataFrame(
+        [("1", "202312", 20_000_000, 1, 1), ("2", "", 20_000_000, 1, 1)],
+        "ein string, tax_prd string, totrevenue long, totfuncexpns long, prgmservrev long")
+    found = {r["tax_prd_yr"]: r["filings"] for r in summaries.working_set_size(rows).collect()}
+    assert found == {2023: 1, None: 2} and summaries.working_set_size(rows).count() == 2
+
+
+def test_active_years_read_only_the_columns_they_need(spark, sf_dir):
+    from filingscope import catalog
+
+    for query in (catalog.summary_cards, catalog.active_filings, catalog.analyst_briefs, catalog.organization_dossiers):
+        plan = query(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "raw_json" in line and "Relation [" not in line]
