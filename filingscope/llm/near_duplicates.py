@@ -3,9 +3,9 @@
 Two documents are linked if the Jaccard similarity of their sets of word shingles reaches a threshold; a
 component holds all documents that links connect. Texts with the same set collapse into a class first, so
 copies cost nothing later. Signatures of the classes are cut into bands; classes that share a band meet in
-a bucket. In each bucket the members are compared with its hubs, the members that meet most others, and
-every comparison counts intersections of full shingle sets. Work therefore grows with the number of
-documents, not with the square of a group.
+a bucket. Small buckets are compared completely. In a large one all members are first compared with its hub,
+the member that meets most others, which joins nearly all that belong together; members outside the bucket's
+largest group then meet all members, in blocks of bounded size. Every link is confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -111,6 +111,64 @@ def _full_sets(width: int):
     return run
 
 
+def _crossing(percent: int):
+    """Links between the asking members of a cell and all others in different groups; one for each two groups."""
+
+    def run(cell: pa.Table) -> pa.Table:
+        asks = cell["asks"].to_numpy()
+        ids, group, size = (cell[c].to_numpy() for c in ("doc_id", "part", "n_shingles"))
+        group, a, b = group.copy(), [], []
+        flat = pa.concat_arrays(cell["shingles"].chunks).flatten().to_numpy()
+        at = np.concatenate([[0], np.cumsum(size)])
+        others = np.repeat(~asks, size)
+        order = np.argsort(flat[others], kind="stable")
+        known, owner = flat[others][order], np.repeat(np.arange(len(ids)), size)[others][order]
+        for i in np.flatnonzero(asks):
+            own = flat[at[i] : at[i + 1]]
+            low = np.searchsorted(known, own, "left")
+            n = np.searchsorted(known, own, "right") - low
+            found = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            shared = np.bincount(found, minlength=len(ids))
+            linked = (shared > 0) & (100 * shared >= percent * (size[i] + size - shared)) & (group != group[i])
+            groups, first = np.unique(group[linked], return_index=True)
+            if len(groups):
+                b.extend(ids[linked][first])
+                a.extend([ids[i]] * len(groups))
+                group[np.isin(group, groups)] = group[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def links_across(members: DataFrame, groups: DataFrame, docs: DataFrame, width: int, percent: int, block: int = 1 << 18) -> DataFrame:
+    """Links (a, b) between members of one bucket that are in different groups so far.
+
+    members has band, doc_id and n_shingles. Of two such members at least one is outside the bucket's largest
+    group. These ask all members: both sides are dealt into blocks of about ``block`` shingles, and each cell of
+    two blocks is one task's work.
+    """
+    members = members.join(groups.toDF("doc_id", "part"), "doc_id", "left")
+    members = members.select("band", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part"))
+    parts = members.groupBy("band", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    most = F.struct("n", "part")
+    split = parts.groupBy("band").agg(
+        F.max_by("part", most).alias("main"), F.sum("size").alias("size"),
+        (F.sum("size") - F.max_by("size", most)).alias("outside"), F.count("*").alias("parts"),
+    ).where("parts > 1")
+    members = stored(members.join(split, "band"))
+    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = texts.mapInArrow(_full_sets(width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    down, across = (F.ceil(F.col(c) / block).cast("int") for c in ("outside", "size"))
+    mine = lambda blocks: F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    cell = lambda i, j, asks: F.struct(i.alias("i"), j.alias("j"), F.lit(asks).alias("asks"))
+    answers = F.transform(F.sequence(F.lit(0), down - 1), lambda i: cell(i, mine(across), False))
+    asked = F.transform(F.sequence(F.lit(0), across - 1), lambda j: cell(mine(down), j, True))
+    cells = F.when(F.col("part") == F.col("main"), answers).otherwise(F.concat(answers, asked))
+    dealt = members.select("band", "doc_id", "part", F.explode(cells).alias("cell")).join(sets, "doc_id")
+    dealt = dealt.select("band", "cell.*", "doc_id", "part", F.size("shingles").cast("long").alias("n_shingles"), "shingles")
+    return dealt.groupBy("band", "i", "j").applyInArrow(_crossing(percent), "a long, b long")
+
+
 def _forest(batches):
     """Union-find over the links of one task: each node with the smallest node it is connected to here."""
     parent: dict[int, int] = {}
@@ -154,14 +212,15 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 16, rows: int = 4, hubs: int = 16
+    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 16, rows: int = 4, small: int = 16
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of percent / 100 or more.
 
     docs has doc_id and text; other columns are ignored. Returns doc_id, n_shingles, component_id (the smallest
     doc_id reachable over links, itself included) and kept (doc_id is component_id). A document without words
     is linked with nothing. A row without doc_id joins its copies' class; if the whole class has none, its
-    component_id is null and it is kept. Rows that repeat a doc_id all come back.
+    component_id is null and it is kept. Rows that repeat a doc_id all come back. Buckets of up to ``small``
+    classes compare all pairs at once; larger ones start from one hub and then compare what is still apart.
     """
     docs = docs.select("doc_id", "text")
     kinds = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
@@ -177,7 +236,7 @@ def near_duplicates(
     central = met.groupBy("doc_id").agg(F.sum("crowd").alias("central"))
     met = met.join(central, "doc_id")
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("central"), "doc_id"))
-    hub = met.withColumn("place", rank).where(F.col("place") <= hubs)
+    hub = met.withColumn("place", rank).where((F.col("place") == 1) | (F.col("crowd") <= small))
     hub = hub.select("band", "place", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"))
     near = (100 * F.least("n_shingles", "size_b") >= percent * F.greatest("n_shingles", "size_b")) & (F.col("doc_id") != F.col("b"))
     pairs = met.join(hub, "band").where(near).groupBy(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
@@ -202,13 +261,14 @@ def near_duplicates(
         both = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
         return both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
-    # Most members are linked with their bucket's first hub; only what is still apart meets the others.
+    # Most members are linked with their bucket's hub; only what is still apart is compared further.
     links = stored(confirmed(pairs.where("place = 1")))
     groups = stored(connected(links))
     a, b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
     apart = pairs.where("place > 1").join(a, "a", "left").join(b, "b", "left")
     apart = apart.where("coalesce(group_a, a) <> coalesce(group_b, b)")
-    links = links.union(confirmed(apart))
+    large = met.where(F.col("crowd") > small).select("band", "doc_id", "n_shingles")
+    links = links.union(confirmed(apart)).union(links_across(large, groups, docs, width, percent))
     groups = connected(links)
 
     named = classes.join(groups.withColumnRenamed("node", "head"), "head", "left")

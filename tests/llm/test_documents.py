@@ -144,6 +144,34 @@ def test_near_duplicates_match_brute_force(docs, rows):
         assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_large_buckets_lose_no_link(spark):
+    """Copies of one made-up text, each changed in a window that moves on: neighbours are linked, far ones are not."""
+    rng = random.Random(3)
+    base, texts = _text(rng, "aa", 100).split(), []
+    for k in range(60):
+        words = list(base)
+        start = k // 2 + k // 20 * 5
+        for i in range(start, start + 9):
+            words[i] = f"w{i}" if k % 2 else f"v{i}"
+        texts.append(words)
+    sets = [{tuple(x[i : i + 3]) for i in range(len(x) - 2)} for x in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 60
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, 3, 85, bands=32, rows=2, small=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    members = docs.selectExpr("0L as band", "doc_id", "98L as n_shingles")
+    apart = spark.createDataFrame([], "node long, component long")
+    links = near_duplicates.links_across(members, apart, docs, 3, 85, block=500)
+    linked = {r["node"]: r["component"] for r in near_duplicates.connected(links).collect()}
+    assert [linked.get(i, i) for i in range(60)] == group
+
+
 def test_similar_sets_agree_in_as_many_ranks_as_their_similarity():
     rng = np.random.default_rng(2)
     common, own = rng.integers(0, 2**63, 80, dtype=np.uint64), rng.integers(0, 2**63, (2, 20), dtype=np.uint64)
