@@ -83,11 +83,7 @@ def run_ingest_personnel(spark: SparkSession, root: str, out: str, years: Sequen
     save_table(loads.ingest_personnel(w.return_archives, w.organizations, w.filings, w.personnel, years, suffixes,
                                       max_mb, started), table_path(out, "personnel"), ("tax_prd_yr",))
     parsed = A.parse_members(A.unpack_archives(A.select_archives(w.return_archives, years, suffixes, max_mb)))
-    rejects = parsed.filter((F.col("status") != "ok") | F.col("bad_value")).select(
-        "path", "member_index", "member_name",
-        F.when(F.col("status") != "ok", F.col("status")).otherwise(F.lit("value")).alias("reason"),
-    )
-    save_table(rejects, table_path(out, "rejected_returns"))
+    save_table(A.rejected_returns(parsed), table_path(out, "rejected_returns"))
     report = loads.personnel_load_report(w.return_archives, w.organizations, w.filings, w.personnel, years,
                                          suffixes, max_mb)
     save_table(report, table_path(out, "personnel_load_runs"))
