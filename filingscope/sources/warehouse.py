@@ -19,6 +19,8 @@ LANDED_TABLES = ("search_pages", "org_documents", "return_archives")
 
 # Columns each stored table partitions by when written (the annual panel).
 PARTITION_COLUMNS = {"personnel": ("tax_prd_yr",)}
+# Their types: Parquet folders named by a value do not store one.
+PARTITION_TYPES = {"tax_prd_yr": "smallint"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,8 +28,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a warehouse root."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table of a warehouse root; partition columns keep the type they were written with."""
+    table = spark.read.parquet(table_path(root, name))
+    types = dict(table.dtypes)
+    for column in PARTITION_COLUMNS.get(name, ()):
+        if types[column] != PARTITION_TYPES[column]:
+            table = table.withColumn(column, table[column].cast(PARTITION_TYPES[column]))
+    return table
 
 
 def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:

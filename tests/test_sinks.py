@@ -1,4 +1,4 @@
-"""The report CSV dialect and the JSON documents."""
+"""The report CSV dialect, the JSON documents and stored tables."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import json
 import os
 
 from filingscope.plans import directory, report
+from filingscope.sources import warehouse
 from filingscope.sources.sinks import to_json_documents, write_report_csv
 
 from . import fixtures as fx
+from .conftest import data_root
 
 
 def test_report_csv_dialect(spark, scratch_dir):
@@ -41,3 +43,11 @@ def test_facets_as_json_keep_nulls(spark):
     assert doc["rev_min"] == 10000000 and doc["rev_max"] == 30000000
     full = directory.directory_facets(fx.orgs(spark), fx.filings(spark), fx.personnel(spark)).first()
     assert full["states"] == ["IL", "TX"] and full["years"] == [2022, 2020]
+
+
+def test_a_table_keeps_its_types_when_written_in_partitions(spark, scratch_dir):
+    before = warehouse.load_table(spark, os.path.join(data_root(), "sf0.001"), "personnel")
+    warehouse.save_table(before, warehouse.table_path(scratch_dir, "personnel"), warehouse.PARTITION_COLUMNS["personnel"])
+    after = warehouse.load_table(spark, scratch_dir, "personnel")
+    assert dict(after.dtypes) == dict(before.dtypes)
+    assert after.count() == before.count()
