@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import cohorts, linking, maintenance, metrics, summaries, trends
+from .operators import cohorts, linking, maintenance, metrics, peers, similar_names, summaries, trends
 from .plans import directory, dossiers, loads, report
 from .sources import archives as A
 from .sources import documents, search_pages
@@ -160,6 +160,19 @@ def filing_history(spark, root):
     return trends.filing_history(_w(spark, root).filings)
 
 
+def leadership_turnover(spark, root):
+    return peers.leadership_turnover(_w(spark, root).personnel)
+
+
+def peer_pay_benchmarks(spark, root):
+    w = _w(spark, root)
+    return peers.peer_pay_benchmarks(w.organizations, w.filings, w.personnel)
+
+
+def similar_organizations(spark, root):
+    return similar_names.similar_organizations(_w(spark, root).organizations)
+
+
 # ---- summaries
 
 def working_set_size(spark, root):

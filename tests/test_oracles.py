@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from filingscope.operators import cohorts, linking, maintenance, metrics, summaries, trends
+from filingscope.operators import cohorts, linking, maintenance, metrics, peers, similar_names, summaries, trends
 from filingscope.plans import directory
 from filingscope.sources.warehouse import Warehouse
 
@@ -66,6 +66,11 @@ CASES = {
     "outlook_distribution": (lambda w: summaries.outlook_distribution(w.ai_analyses),
                              summaries.OUTLOOK_DISTRIBUTION_SQL),
     "loaded_return_keys": (lambda w: summaries.loaded_return_keys(w.personnel), summaries.LOADED_RETURN_KEYS_SQL),
+    "leadership_turnover": (lambda w: peers.leadership_turnover(w.personnel), peers.LEADERSHIP_TURNOVER_SQL),
+    "peer_pay_benchmarks": (lambda w: peers.peer_pay_benchmarks(w.organizations, w.filings, w.personnel),
+                            peers.PEER_PAY_BENCHMARKS_SQL),
+    "similar_organizations": (lambda w: similar_names.similar_organizations(w.organizations),
+                              similar_names.SIMILAR_ORGANIZATIONS_SQL),
     "revenue_bands": (lambda w: summaries.revenue_bands(w.filings), summaries.REVENUE_BANDS_SQL),
 }
 
