@@ -4,9 +4,8 @@
 (``organizations.parquet``, ``filings.parquet``, ...).  Each function reads
 the tables it needs and returns the result DataFrame with default
 parameters; call the operator functions directly for other parameters.
-Nothing here writes, except the streaming queries, which run their stream
-to completion into a folder under the session's checkpoint directory and
-return what the stream wrote.
+Only the streaming queries and ``publish_warehouse`` write: into a new folder
+under the session's checkpoint directory, from which they return the result.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cohorts, linking, maintenance, metrics, peers, similar_names, summaries, trends
-from .plans import directory, dossiers, loads, report
-from .sources import archives as A
-from .sources import documents, search_pages
-from .sources.warehouse import Warehouse, checkpoint_dir
+from .plans import directory, dossiers, loads, report, runs
+from .sources import archives, documents, search_pages
+from .sources.warehouse import Warehouse, checkpoint_dir, materialize
 from .streaming import landed as SL
 
 
@@ -350,11 +348,11 @@ def filing_revision_preview(spark, root):
 
 
 def index_return_archives(spark, root):
-    return A.index_return_archives(_w(spark, root).return_archives)
+    return archives.index_return_archives(_w(spark, root).return_archives)
 
 
 def parse_return_officers(spark, root):
-    return A.parse_return_officers(_w(spark, root).return_archives)
+    return archives.parse_return_officers(_w(spark, root).return_archives)
 
 
 def plan_return_loads(spark, root):
@@ -367,6 +365,23 @@ def ingest_personnel(spark, root):
     return loads.ingest_personnel(w.return_archives, w.organizations, w.filings, w.personnel)
 
 
+def apply_amended_returns(spark, root):
+    w = _w(spark, root)
+    return loads.apply_amended_returns(archives.read_returns(w.return_archives), w.organizations, w.filings, w.personnel)
+
+
+def personnel_load_runs(spark, root):
+    """One run over the archives landed in time and late, together."""
+    w = _w(spark, root)
+    landed = w.return_archives.unionByName(w.late_return_archives)
+    parsed = materialize(archives.read_returns(landed))
+    return loads.personnel_load_runs(landed, parsed, w.organizations, w.filings, w.personnel)
+
+
+def publish_warehouse(spark, root):
+    return runs.publish_warehouse(spark, root, scratch_folder(spark, "warehouse"))
+
+
 def amended_pay_differences(spark, root):
     w = _w(spark, root)
     return loads.amended_pay_differences(w.return_archives, w.personnel)

@@ -31,35 +31,19 @@ from ..operators.maintenance import backfill_filing_fields, check_integrity
 from ..operators.metrics import derive_filing_metrics
 from ..sources import archives as A
 from ..sources.documents import FILING_FIELDS, parse_filing_documents
-from ..sources.warehouse import materialize
+from ..sources.warehouse import TABLE_TYPES, materialize
 from ..sources.search_pages import ALL_STATES, ORG_COLUMNS, PAGE_SIZE, parse_search_results, state_position
 
 DEFAULT_NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 ORG_UPDATABLE = ("name", "city", "state", "zipcode", "ntee_code", "asset_cd", "income_cd", "tax_period")
-ORG_OUTPUT = (
-    "ein", "name", "name_normalized", "city", "state", "zipcode", "ntee_code", "ntee_major", "subseccd",
-    "ruling_date", "asset_cd", "income_cd", "affiliation", "classification", "deductibility", "foundation",
-    "activity", "organization", "status", "tax_period", "acct_pd", "filing_req_cd", "sort_name", "first_seen_at",
-    "last_refreshed_at",
-)
+ORG_OUTPUT = tuple(TABLE_TYPES["organizations"])
 FILING_UPDATABLE = (
     "form_type", "totrevenue", "totfuncexpns", "totassetsend", "totliabend", "netassetsend", "prgmservrev",
     "noemployees", "pdf_url", "raw_json",
 )
-FILING_OUTPUT = (
-    "id", "ein", "tax_prd", "tax_prd_yr", "form_type", "org_name", "address", "city", "state", "zipcode",
-    "totrevenue", "totfuncexpns", "totassetsend", "totliabend", "netassetsend", "prgmservrev", "investinc",
-    "othrevnue", "grscontribs", "fedgrnts", "totprgmexpns", "totgrants", "totmgmtexpns", "totfndrsng",
-    "compnsatncurrofcr", "othrsalwages", "payrolltx", "noemployees", "noemplyeesw2", "noindcontractor", "surplus",
-    "margin_pct", "program_rev_pct", "pdf_url", "source_url", "raw_json", "ingested_at", "royaltsinc", "miscrevtot",
-    "grsincfndrsng", "netincfndrsng", "profndraising", "grsincgaming", "netincgaming", "netrntlinc",
-    "txexmptbndsend", "unrelbusinc", "nonpfrea",
-)
-PERSONNEL_OUTPUT = (
-    "id", "filing_id", "ein", "tax_prd_yr", "person_name", "title", "compensation", "related_comp", "other_comp",
-    "hours_per_week", "is_officer", "is_key_employee", "ingested_at",
-)
+FILING_OUTPUT = tuple(TABLE_TYPES["filings"])
+PERSONNEL_OUTPUT = tuple(TABLE_TYPES["personnel"])
 
 
 def _ts(now: dt.datetime | str | None) -> Column:
@@ -282,15 +266,16 @@ def plan_return_loads(archives: DataFrame, orgs: DataFrame, filings: DataFrame,
                        "officer_groups")
 
 
-def personnel_arrivals(archives: DataFrame, orgs: DataFrame, filings: DataFrame, personnel: DataFrame,
-                       years: Sequence[int] = A.YEARS, suffixes: Sequence[str] = A.SUFFIXES,
-                       max_mb: float = A.MAX_MB) -> DataFrame:
-    """Officer rows of returns the load keeps, with filing_id and arrival seq."""
-    parsed = A.parse_members(A.unpack_archives(A.select_archives(archives, years, suffixes, max_mb)))
-    ok = parsed.filter((F.col("status") == "ok") & ~F.col("bad_value"))
-    plan = _return_plan(ok, orgs, filings, personnel).filter(F.col("decision") == "load")
+def usable_returns(parsed: DataFrame) -> DataFrame:
+    """Parsed members that no load rejects."""
+    return parsed.filter((F.col("status") == "ok") & ~F.col("bad_value"))
+
+
+def personnel_arrivals(parsed: DataFrame, orgs: DataFrame, filings: DataFrame, personnel: DataFrame) -> DataFrame:
+    """Officer rows of the parsed returns that the load keeps, with filing_id and arrival seq."""
+    plan = _return_plan(usable_returns(parsed), orgs, filings, personnel).filter(F.col("decision") == "load")
     people = A.officer_rows(plan.withColumn("status", F.lit("ok")), carry=("filing_id",))
-    return people.withColumn("seq", F.struct("archive_year", "suffix", "member_name", "group_index"))
+    return people.withColumn("seq", F.struct("archive_year", "suffix", "member_name", "group_index", "path"))
 
 
 PERSON_KEY = ("ein", "tax_prd_yr", "person_name", "title")
@@ -308,8 +293,13 @@ def merge_personnel(current: DataFrame, arrivals: DataFrame, now: dt.datetime |
     first = arrivals.groupBy(*PERSON_KEY).agg(F.min_by(payload, "seq").alias("_p")).select(*PERSON_KEY, "_p.*")
     cur_keys = current.select(canonical_ein("ein").alias("ein"), "tax_prd_yr", "person_name", "title")
     new = first.join(cur_keys, list(PERSON_KEY), "left_anti")
+    return current.select(*PERSONNEL_OUTPUT).unionByName(_numbered(new, current, now))
+
+
+def _numbered(new: DataFrame, current: DataFrame, now: dt.datetime | str | None) -> DataFrame:
+    """New people as personnel rows, with ids above the current maximum."""
     base = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_k", F.lit(1))
-    rows = (
+    return (
         new.sortWithinPartitions(*PERSON_KEY)
         .withColumn("_pos", F.monotonically_increasing_id() + 1)
         .withColumn("_k", F.lit(1))
@@ -318,20 +308,54 @@ def merge_personnel(current: DataFrame, arrivals: DataFrame, now: dt.datetime |
         .withColumn("ingested_at", _ts(now))
         .select(*PERSONNEL_OUTPUT)
     )
-    return current.select(*PERSONNEL_OUTPUT).unionByName(rows)
 
 
 def ingest_personnel(archives: DataFrame, orgs: DataFrame, filings: DataFrame, personnel: DataFrame,
                      years: Sequence[int] = A.YEARS, suffixes: Sequence[str] = A.SUFFIXES,
                      max_mb: float = A.MAX_MB, now: dt.datetime | str | None = None) -> DataFrame:
     """The new personnel table after loading the landed return archives."""
-    arrivals = personnel_arrivals(archives, orgs, filings, personnel, years, suffixes, max_mb)
-    return merge_personnel(personnel, arrivals, now)
+    parsed = A.read_returns(archives, years, suffixes, max_mb)
+    return merge_personnel(personnel, personnel_arrivals(parsed, orgs, filings, personnel), now)
+
+
+PAY_VALUES = ("compensation", "related_comp", "other_comp", "hours_per_week", "is_officer", "is_key_employee")
+
+
+def apply_amended_returns(parsed: DataFrame, orgs: DataFrame, filings: DataFrame, personnel: DataFrame,
+                          now: dt.datetime | str | None = None) -> DataFrame:
+    """The new personnel table after the last landed return of each loaded year replaced that year's people.
+
+    Only organizations' EINs and tax years with stored people change, and only returns that name someone count. People
+    whom the return lists under the stored name and title keep their row and id; others of that year are removed, and
+    new ones added. The people of the chosen returns are checkpointed before they are merged.
+    """
+    loaded = personnel.select(canonical_ein("ein").alias("ein"), "tax_prd_yr").na.drop().distinct()
+    returns = usable_returns(parsed).where(F.size("_named") > 0)
+    returns = returns.join(loaded, ["ein", "tax_prd_yr"], "left_semi")
+    order = F.struct("archive_year", "suffix", "member_name", "path", "member_index")
+    last = returns.groupBy("ein", "tax_prd_yr").agg(
+        F.max_by(F.struct(*[c for c in returns.columns if c not in ("ein", "tax_prd_yr")]), order).alias("_r")
+    ).select("ein", "tax_prd_yr", "_r.*")
+    no_people = personnel.where(F.lit(False))  # so that the plan finds the filing of years that are loaded, too
+    planned = _return_plan(last, orgs, filings, no_people).where("decision <> 'untracked'")
+    people = A.officer_rows(planned, carry=("filing_id",)).groupBy(*PERSON_KEY).agg(
+        F.min_by(F.struct("filing_id", *PAY_VALUES), "group_index").alias("_new"))
+    people = materialize(people)
+    replaced = people.select("ein", "tax_prd_yr").distinct().withColumn("_replaced", F.lit(True))
+    stored = personnel.select(*PERSONNEL_OUTPUT).withColumnRenamed("ein", "_stored").withColumn("ein", canonical_ein("_stored"))
+    both = stored.join(people, list(PERSON_KEY), "left").join(replaced, ["ein", "tax_prd_yr"], "left")
+    listed = F.col("_new").isNotNull()
+    kept = both.where(F.col("_replaced").isNull() | listed).drop("ein").withColumnRenamed("_stored", "ein").withColumns({
+        **{c: F.when(listed, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in PAY_VALUES},
+        "ingested_at": F.when(listed, _ts(now)).otherwise(F.col("ingested_at")),
+    })
+    added = people.join(stored, list(PERSON_KEY), "left_anti").select(*PERSON_KEY, "_new.*")
+    return kept.select(*PERSONNEL_OUTPUT).unionByName(_numbered(added, personnel, now))
 
 
 def amended_pay_differences(archives: DataFrame, personnel: DataFrame) -> DataFrame:
     """Landed people whose pay differs from the stored row of the same person, title and year."""
-    parsed = A.parse_members(A.unpack_archives(A.select_archives(archives)))
+    parsed = A.read_returns(archives)
     landed = A.officer_rows(parsed)
     stored = personnel.select(
         F.col("id").alias("personnel_id"), canonical_ein("ein").alias("ein"), "tax_prd_yr", "person_name", "title",
@@ -352,33 +376,36 @@ def amended_pay_differences(archives: DataFrame, personnel: DataFrame) -> DataFr
     )
 
 
-def personnel_load_report(archives: DataFrame, orgs: DataFrame, filings: DataFrame, personnel: DataFrame,
-                          years: Sequence[int] = A.YEARS, suffixes: Sequence[str] = A.SUFFIXES,
-                          max_mb: float = A.MAX_MB) -> DataFrame:
-    """Per archive: returns matched (to load), skipped, rejected, people inserted, and tracked returns without officers."""
-    parsed = A.parse_members(A.unpack_archives(A.select_archives(archives, years, suffixes, max_mb)))
-    ok = parsed.filter((F.col("status") == "ok") & ~F.col("bad_value"))
-    plan = _return_plan(ok, orgs, filings, personnel)
-    arrivals = A.officer_rows(plan.filter(F.col("decision") == "load").withColumn("status", F.lit("ok")))
-    cur_keys = personnel.select(canonical_ein("ein").alias("ein"), "tax_prd_yr", "person_name", "title")
-    first = Window.partitionBy(*PERSON_KEY).orderBy("archive_year", "suffix", "member_name", "group_index")
-    inserted = (
-        arrivals.join(cur_keys, list(PERSON_KEY), "left_anti")
-        .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1)
-        .groupBy("path").agg(F.count(F.lit(1)).alias("inserted"))
-    )
-    per_return = plan.groupBy("path").agg(
-        F.count_if(F.col("decision") == "load").alias("matched"),
-        F.count_if(F.col("decision") != "load").alias("skipped"),
-        F.count_if((F.col("decision") != "untracked") & (F.coalesce(F.size("_named"), F.lit(0)) == 0)).alias("tracked_without_officers"),
+def personnel_load_runs(archives: DataFrame, parsed: DataFrame, orgs: DataFrame, filings: DataFrame,
+                        personnel: DataFrame, years: Sequence[int] = A.YEARS, suffixes: Sequence[str] = A.SUFFIXES,
+                        max_mb: float = A.MAX_MB) -> DataFrame:
+    """What one run of the pay load does with every archive, or why it passes one over.
+
+    parsed holds the archives' parsed members (``archives.read_returns``); store it first, since it is read three
+    times here. Of the members, matched ones name someone and are loaded, rejected ones cannot be read, and the rest is
+    skipped. no_officers counts skipped returns of known organizations that name nobody. A person landed repeatedly
+    is inserted from the archive that arrives first.
+    """
+    returns = _return_plan(usable_returns(parsed), orgs, filings, personnel)
+    nobody = F.coalesce(F.size("_named"), F.lit(0)) == 0
+    per_return = returns.groupBy("path").agg(
+        F.count_if((F.col("decision") == "load") & ~nobody).alias("matched"),
+        F.count_if((F.col("decision") != "untracked") & nobody).alias("no_officers"),
     )
-    rejected = parsed.filter((F.col("status") != "ok") | F.col("bad_value")).groupBy("path").agg(
-        F.count(F.lit(1)).alias("rejected")
+    per_member = parsed.groupBy("path").agg(
+        F.count("member_index").alias("members"),
+        F.count_if(F.col("member_index").isNotNull() & ((F.col("status") != "ok") | F.col("bad_value"))).alias("rejected"),
+        F.bool_or(F.col("member_index").isNull()).alias("_broken"),
     )
-    paths = parsed.select("path").distinct()
-    return (
-        paths.join(per_return, "path", "left").join(inserted, "path", "left").join(rejected, "path", "left")
-        .fillna(0, ["matched", "skipped", "tracked_without_officers", "inserted", "rejected"])
+    first = personnel_arrivals(parsed, orgs, filings, personnel).groupBy(*PERSON_KEY).agg(F.min("seq").alias("_first"))
+    inserted = first.groupBy(F.col("_first.path").alias("path")).agg(F.count(F.lit(1)).alias("inserted"))
+    judged = A.judge_archives(archives, years, suffixes, max_mb).select("path", "archive_year", "suffix", "passed_over")
+    runs = judged.join(per_member, "path", "left").join(per_return, "path", "left").join(inserted, "path", "left").fillna(
+        0, ["members", "rejected", "matched", "no_officers", "inserted"])
+    outcome = F.coalesce(F.col("passed_over"), F.when(F.col("_broken"), F.lit("zip")), F.lit("loaded"))
+    return runs.select(
+        "path", "archive_year", "suffix", outcome.alias("outcome"), "members", "matched", "inserted",
+        (F.col("members") - F.col("matched") - F.col("rejected")).alias("skipped"), "rejected", "no_officers",
     )
 
 
@@ -393,7 +420,7 @@ def load_rejects_summary(pages: DataFrame, docs: DataFrame, archives: DataFrame)
     d = parse_filing_documents(docs).filter(F.col("reject_reason").isNotNull()).select(
         F.lit("org_documents").alias("source"), F.col("reject_reason").alias("reason"), "ein"
     )
-    parsed = A.parse_members(A.unpack_archives(A.select_archives(archives)))
+    parsed = A.read_returns(archives)
     a = parsed.filter((F.col("status") != "ok") | F.col("bad_value")).select(
         F.lit("return_archives").alias("source"),
         F.when(F.col("status") != "ok", F.col("status")).otherwise(F.lit("value")).alias("reason"), "ein",

@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.metrics import derive_filing_metrics
 from ..sources import archives as A
 from ..sources.search_pages import ALL_STATES
-from ..sources.warehouse import Warehouse, materialize, save_table, table_path
+from ..sources.warehouse import (
+    PARTITION_COLUMNS, TABLE_TYPES, WAREHOUSE_TABLES, Warehouse, materialize, read_stored, save_table, table_path,
+)
 from . import loads
 
 
@@ -80,12 +84,13 @@ def run_ingest_personnel(spark: SparkSession, root: str, out: str, years: Sequen
     """
     started = _now(now)
     w = Warehouse(spark, root)
-    save_table(loads.ingest_personnel(w.return_archives, w.organizations, w.filings, w.personnel, years, suffixes,
-                                      max_mb, started), table_path(out, "personnel"), ("tax_prd_yr",))
-    parsed = A.parse_members(A.unpack_archives(A.select_archives(w.return_archives, years, suffixes, max_mb)))
+    parsed = materialize(A.read_returns(w.return_archives, years, suffixes, max_mb))
+    arrivals = loads.personnel_arrivals(parsed, w.organizations, w.filings, w.personnel)
+    save_table(loads.merge_personnel(w.personnel, arrivals, started), table_path(out, "personnel"),
+               PARTITION_COLUMNS["personnel"])
     save_table(A.rejected_returns(parsed), table_path(out, "rejected_returns"))
-    report = loads.personnel_load_report(w.return_archives, w.organizations, w.filings, w.personnel, years,
-                                         suffixes, max_mb)
+    report = loads.personnel_load_runs(w.return_archives, parsed, w.organizations, w.filings, w.personnel, years,
+                                       suffixes, max_mb)
     save_table(report, table_path(out, "personnel_load_runs"))
     report = spark.read.parquet(table_path(out, "personnel_load_runs"))
     matched, skipped, inserted, rejected = report.agg(
@@ -95,10 +100,45 @@ def run_ingest_personnel(spark: SparkSession, root: str, out: str, years: Sequen
     return spark.read.parquet(table_path(out, "personnel_load_runs"))
 
 
+def run_apply_amended_returns(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None) -> str:
+    """Bring loaded officer pay up to date with the last landed returns; quarantine the rejected ones."""
+    w = Warehouse(spark, root)
+    parsed = materialize(A.read_returns(w.return_archives))
+    save_table(A.rejected_returns(parsed), table_path(out, "rejected_returns"))
+    updated = loads.apply_amended_returns(parsed, w.organizations, w.filings, w.personnel, now=_now(now))
+    return save_table(updated, table_path(out, "personnel"), PARTITION_COLUMNS["personnel"])
+
+
+def publish_warehouse(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Store the five warehouse tables with their declared columns and types in a new folder, and profile them.
+
+    Returns one row per stored column: its type, the table's rows and how many have a value. The profile is also
+    stored, after all tables, so a folder that holds ``column_profile`` is complete.
+    """
+    w = Warehouse(spark, root)
+    tables = {t: getattr(w, t) for t in WAREHOUSE_TABLES}
+    tables["organizations"] = tables["organizations"].withColumn("name_normalized", loads.normalize_name(F.col("name")))
+    tables["filings"] = derive_filing_metrics(tables["filings"])
+    profiles = []
+    for name, table in tables.items():
+        types = TABLE_TYPES.get(name) or dict(table.dtypes)
+        typed = table.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+        path = save_table(typed, table_path(out, name), PARTITION_COLUMNS.get(name, ()))
+        profiles.append(_profile(name, read_stored(spark, path, types)))
+    path = save_table(reduce(DataFrame.unionByName, profiles), table_path(out, "column_profile"))
+    return spark.read.parquet(path)
+
+
+def _profile(name: str, table: DataFrame) -> DataFrame:
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.count(c).alias("filled"))
+        for c, t in table.dtypes]).alias("_c"))
+    return counts.select("rows", F.inline("_c")).select(F.lit(name).alias("table_name"), "column_name", "data_type", "rows", "filled")
+
+
 def run_backfill_filing_fields(spark: SparkSession, root: str, out: str) -> str:
     """Rewrite filings with the promoted JSON fields and the derived metrics stored as columns."""
     from ..operators.maintenance import backfill_filing_fields
-    from ..operators.metrics import derive_filing_metrics
 
     filings = Warehouse(spark, root).filings
     stored = [c for c in filings.columns if c not in ("tax_prd_yr", "surplus", "margin_pct", "program_rev_pct")]
