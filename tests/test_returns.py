@@ -109,3 +109,17 @@ def test_published_tables_keep_declared_types(spark, scratch_dir):
         warehouse.save_table(table.where(F.lit(False)), warehouse.table_path(f"{scratch_dir}/none", t))
     empty = runs.publish_warehouse(spark, f"{scratch_dir}/none", f"{scratch_dir}/third").collect()
     assert {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in empty} == {k: (t, 0, 0) for k, (t, _, _) in rows.items()}
+
+
+def test_planned_loads_and_pay_differences(spark):
+    table = landed(spark, {"x/2024_TEOS_XML_01A.zip": {
+        "new": xml(fx.A, 2023, [("NEW ONE", "CEO", 5)]), "loaded": xml(fx.A, 2022, [("PAT DOE", "CEO", 1), ("SAM ROE", "CFO", 90000)]),
+        "unknown": xml("999999999", 2023, []), "early": xml(fx.A, 2011, []), "bad": "<Return"}})
+    plan = loads.plan_return_loads(table, fx.orgs(spark), fx.filings(spark), people(spark)).collect()
+    assert {r["member_name"]: (r["decision"], r["filing_id"], r["officer_groups"]) for r in plan} == {
+        "new": ("load", 3, 1), "loaded": ("loaded", None, 2), "unknown": ("untracked", None, 0), "early": ("no_filing", None, 0)}
+    changed = loads.amended_pay_differences(table, people(spark)).collect()
+    assert [(r["personnel_id"], r["stored_compensation"], r["landed_compensation"]) for r in changed] == [(2, 170000, 1)]
+    pages = spark.createDataFrame([], "response_id long, crawl_id long, state string, page int, http_status int, body string, fetched_at timestamp")
+    requests = spark.createDataFrame([], "request_id long, ein string, source_url string, http_status int, body string, fetched_at timestamp")
+    assert list(map(tuple, loads.load_rejects_summary(pages, requests, table).collect())) == [("return_archives", "xml", 1, 0)]
