@@ -18,6 +18,8 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Least standard deviation of each dimension; where ordinary texts all agree, small differences are no fault.
 FLOORS = {"length": 0.5, "word_size": 0.35, "variety": 0.06, "signs": 0.12, "capitals": 0.08}
 DIMENSIONS = tuple(FLOORS)
+#: Parts into which each stratum is dealt for joins, since one source can hold a large share of all texts.
+PARTS = 32
 
 
 def text_counts(docs: DataFrame, window: int = 5) -> DataFrame:
@@ -68,6 +70,12 @@ def _vector(row: DataFrame) -> DataFrame:
     return row.withColumns({k: values[k].cast("double") for k in DIMENSIONS})
 
 
+def _with_stratum(rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with the values of their stratum; every part of a stratum meets a copy of them."""
+    copies = values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(copies, ["stratum", "part"], how)
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Mean and covariance of each stratum, as the mean and the inverse of the covariance's Cholesky factor needs."""
     pairs = [(a, b) for i, a in enumerate(DIMENSIONS) for b in DIMENSIONS[: i + 1]]
@@ -87,7 +95,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 def _distance(rows: DataFrame, shape: DataFrame) -> DataFrame:
     """Squared Mahalanobis distance of each row from its stratum's estimate, by forward substitution."""
-    far = rows.join(shape, "stratum", "left")
+    far = _with_stratum(rows, shape, "left")
     for i, a in enumerate(DIMENSIONS):
         rest = F.col(a) - F.col(f"m_{a}")
         for b in DIMENSIONS[:i]:
@@ -107,7 +115,8 @@ def reject_outliers(docs: DataFrame, core: float = 0.75, steps: int = 4, limit:
     """
     counts = text_counts(docs)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = stored(_vector(counts.withColumn("base_failed", failed)))
+    part = F.pmod(F.xxhash64("doc_id", *DIMENSIONS), F.lit(PARTS)).cast("int")
+    rows = stored(_vector(counts.withColumn("base_failed", failed)).withColumn("part", part))
     sound = rows.where(~F.col("base_failed"))
     by_source = sound.groupBy("lang", "source").agg(F.count("*").alias("n_source"))
     by_lang = by_source.groupBy("lang").agg(F.sum("n_source").alias("n_lang"))
@@ -116,23 +125,24 @@ def reject_outliers(docs: DataFrame, core: float = 0.75, steps: int = 4, limit:
     lang, source = F.col("l").alias("lang"), F.col("s").alias("source")
     name = F.when(F.col("n_source") >= least, F.to_json(F.struct(F.lit(2).alias("level"), lang, source)))
     name = name.when(F.col("n_lang") >= least, F.to_json(F.struct(F.lit(1).alias("level"), lang))).otherwise("all")
-    strata = strata.select("l", "s", name.alias("stratum"))
-    rows = rows.join(strata, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
+    strata = strata.select("l", "s", name.alias("stratum"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("p"))
+    own = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))
+    rows = rows.join(strata, own, "left").drop("l", "s", "p")
     rows = stored(rows)
-    sound = rows.where(~F.col("base_failed")).select("stratum", *DIMENSIONS)
+    sound = rows.where(~F.col("base_failed")).select("stratum", "part", *DIMENSIONS)
 
     # Start from the rows nearest to the medians, then take the nearest rows to the estimate, again and again.
     middle = sound.groupBy("stratum").agg(
         *[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(f"q_{a}") for a in DIMENSIONS])
     first = [((F.col(a) - F.col(f"q_{a}")[1]) / F.greatest((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.35, F.lit(FLOORS[a]))) ** 2 for a in DIMENSIONS]
-    near = sound.join(middle, "stratum").select("stratum", *DIMENSIONS, sum(first, F.lit(0.0)).alias("distance"))
+    near = _with_stratum(sound, middle).select("stratum", "part", *DIMENSIONS, sum(first, F.lit(0.0)).alias("distance"))
     for _ in range(steps):
         edge = near.groupBy("stratum").agg(F.percentile_approx("distance", core, 1000).alias("edge"))
-        shape = stored(_estimate(near.join(edge, "stratum").where("distance <= edge")))
+        shape = stored(_estimate(_with_stratum(near, edge).where("distance <= edge")))
         near = _distance(sound, shape)
     # The core is narrower than the whole: widen it until half of all rows lie within the normal law's median.
     half = near.groupBy("stratum").agg((F.percentile_approx("distance", 0.5, 1000) / 4.35).alias("spread"))
-    out = _distance(rows, shape).join(half, "stratum", "left")
+    out = _with_stratum(_distance(rows, shape), half, "left")
     out = out.withColumn("distance", F.col("distance") / F.greatest("spread", F.lit(1.0)))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")
