@@ -8,6 +8,8 @@ are rejected. Every step is a DataFrame expression or an aggregate; nothing leav
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from .rows import SPACE, stored
 
 _BLANK = " \t\n\x0b\f\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Least standard deviation of each dimension; where ordinary texts all agree, small differences are no fault.
-FLOORS = {"length": 0.5, "word_size": 0.35, "variety": 0.06, "signs": 0.12, "capitals": 0.08}
+#: Least standard deviation of each dimension, below what one word or sign changes in a text of a few hundred words.
+#: It only guards the division where ordinary texts all agree.
+FLOORS = {"length": 0.01, "word_size": 0.005, "variety": 0.001, "signs": 0.01, "capitals": 0.005}
 DIMENSIONS = tuple(FLOORS)
+#: Median of the squared distance under the normal law in five dimensions, and its ratio to the lower quartile.
+_MEDIAN, _RATIO = 4.35, 1.63
 
 
 def text_counts(docs: DataFrame, window: int = 5) -> DataFrame:
@@ -96,13 +101,14 @@ def _distance(rows: DataFrame, shape: DataFrame) -> DataFrame:
     return far.select(*rows.columns, sum((F.col(f"y_{a}") * F.col(f"y_{a}") for a in DIMENSIONS), F.lit(0.0)).alias("distance"))
 
 
-def reject_outliers(docs: DataFrame, core: float = 0.75, steps: int = 4, limit: float = 45.0, least: int = 200) -> DataFrame:
+def reject_outliers(docs: DataFrame, core: float = 0.75, steps: int = 4, tail: float = 0.0001, least: int = 200) -> DataFrame:
     """Judge every whole text: doc_id, the counts of text_counts, base_failed, distance and kept.
 
     docs has doc_id, text, lang and source; other columns are not read. base_failed marks texts of under 10 words
     or with over a fifth of their words in repeated passages; they are not kept and not part of any estimate. core
-    is the share of a stratum that an estimate rests on, limit the largest squared distance that is kept. Strata
-    of fewer than ``least`` texts share one estimate per language, and languages that small one overall. A null
+    is the share of a stratum that an estimate rests on, tail the share of ordinary texts that may be rejected: the
+    limit is that quantile of the squared distance, whose logarithm is taken as normal with the stratum's own median
+    and lower quartile. Junk, which lies on the far side, does not move these two. Strata of fewer than ``least`` texts share one estimate per language, and languages that small one overall. A null
     language or source is a stratum of its own.
     """
     counts = text_counts(docs)
@@ -131,8 +137,12 @@ def reject_outliers(docs: DataFrame, core: float = 0.75, steps: int = 4, limit:
         shape = stored(_estimate(near.join(edge, "stratum").where("distance <= edge")))
         near = _distance(sound, shape)
     # The core is narrower than the whole: widen it until half of all rows lie within the normal law's median.
-    half = near.groupBy("stratum").agg((F.percentile_approx("distance", 0.5, 1000) / 4.35).alias("spread"))
-    out = _distance(rows, shape).join(half, "stratum", "left")
-    out = out.withColumn("distance", F.col("distance") / F.greatest("spread", F.lit(1.0)))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    law = near.groupBy("stratum").agg(F.percentile_approx("distance", [0.25, 0.5], 1000).alias("q"))
+    low, half = F.col("q")[0], F.col("q")[1]
+    # Many equal texts can bring the two quantiles together or far apart, so their ratio has bounds.
+    ratio = F.least(F.greatest(half / F.greatest(low, F.lit(1e-9)), F.lit(_RATIO)), F.lit(3.0))
+    power = NormalDist().inv_cdf(1 - tail) / NormalDist().inv_cdf(0.75)
+    law = law.select("stratum", F.greatest(half / _MEDIAN, F.lit(1.0)).alias("spread"), (_MEDIAN * F.pow(ratio, F.lit(power))).alias("limit"))
+    out = _distance(rows, shape).join(law, "stratum", "left").withColumn("distance", F.col("distance") / F.col("spread"))
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")

@@ -122,6 +122,16 @@ def test_outliers_of_a_stratum_are_rejected(spark):
     assert kept == set(range(300))
 
 
+def test_texts_with_a_sign_after_every_word_are_rejected(spark):
+    """The broken texts are made up for this test; a single sign in an ordinary text is no fault."""
+    rng = random.Random(2)
+    rows = [(i, _text(rng, "aa", rng.randint(100, 300)) + " &" * (i == 7), "aa", "s") for i in range(300)]
+    rows += [(1000 + i, " | ".join(_text(rng, "aa", 80).split()), "aa", "s") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.reject_outliers(table).collect() if r["kept"]}
+    assert kept == set(range(300))
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     for width, percent in ((5, 80), (3, 85)):
         sets = {}
