@@ -8,6 +8,8 @@ steps sum expected counts over all partitions; the scaled forward recursion give
 
 from __future__ import annotations
 
+import math
+import uuid
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import slices, stored, word_hashes
+from .rows import shared_folder, slices, stored, word_hashes
 
 CLASSES = 64
 
@@ -160,25 +162,27 @@ def _step(texts: DataFrame, model: WordModel, blend: float = 50.0) -> WordModel:
     return replace(model, start=start / start.sum(), follow=follow / follow.sum(1, keepdims=True), emit=emit / emit.sum(0))
 
 
-def train(docs: DataFrame, states: int = 8, frequent: int = 50_000, sample: int = 3000, rounds: int = 12, seed: int = 7) -> tuple[WordModel, DataFrame]:
+def train(docs: DataFrame, states: int = 8, frequent: int = 50_000, least: int = 3000, rounds: int = 12, seed: int = 7) -> tuple[WordModel, DataFrame]:
     """The model, and the count of every word (word, kind, n), from all texts of docs.
 
-    The ``frequent`` commonest words get probabilities of their own. States are found in ``rounds`` Baum-Welch steps
-    over about ``sample`` texts that hashes of doc_id choose, and a last step over all texts.
+    The ``frequent`` commonest words get probabilities of their own. States are found in ``rounds`` Baum-Welch steps,
+    each over another slice of the texts, so that together they read every text; a last step reads all texts at once.
+    Slices are dealt by hashes of the texts. Those of a small table overlap, so that a step reads at least about
+    ``least`` texts, or all.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     vocabulary = stored(texts.select("text").mapInArrow(_counted, "word long, kind int, n long").groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n")))
     size = F.floor(F.log2("n") * 16)
     steps = sorted(vocabulary.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect(), reverse=True)
-    least, total = 2**62, 0
+    edge, total = 2**62, 0
     for r in steps:
         total += r["n"]
         if total > frequent:
             break
-        least = r["size"]
-    top = vocabulary.where(size >= least).select("word", "n").collect()
+        edge = r["size"]
+    top = vocabulary.where(size >= edge).select("word", "n").collect()
     top = np.array(sorted((r["word"] % 2**64, r["n"]) for r in top), np.uint64).reshape(-1, 2)
-    rest = {r["kind"]: r["n"] for r in vocabulary.where(size < least).groupBy("kind").agg((F.sum("n") + F.count("*")).alias("n")).collect()}
+    rest = {r["kind"]: r["n"] for r in vocabulary.where(size < edge).groupBy("kind").agg((F.sum("n") + F.count("*")).alias("n")).collect()}
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n = texts.count()
     class_sizes = np.array([rest.get(c, 0) + 1 for c in range(CLASSES)], np.float64)
@@ -188,10 +192,16 @@ def train(docs: DataFrame, states: int = 8, frequent: int = 50_000, sample: int
     model = WordModel(
         top[:, 0].copy(), top[:, 1].astype(np.int64), tokens + n, distinct + (n > 0), n, class_sizes, np.full(states, 1 / states),
         np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(0))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    some = stored(texts.where(chance < min(1.0, sample / max(n, 1))).select("text"))
-    for _ in range(rounds):
-        model = _step(some, model)
+    # Written once, apart by slice: a step then reads only its own texts.
+    folder = f"{shared_folder(docs.sparkSession)}/slices-{uuid.uuid4().hex}"
+    part = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(rounds)).cast("int")
+    texts.select("text", part.alias("slice")).write.partitionBy("slice").parquet(folder)
+    dealt = docs.sparkSession.read.schema("text string, slice int").parquet(folder)
+    wide = min(rounds, math.ceil(rounds * least / max(n, 1)))
+    for i in range(rounds):
+        model = _step(dealt.where(F.col("slice").isin([(i + k) % rounds for k in range(wide)])), model)
+    path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
     return _step(texts, model), vocabulary
 
 

@@ -270,6 +270,17 @@ def test_likelihoods_match_plain_recursions(docs, rows):
     assert (starts.sum(), follows.sum(), emits.sum()) == (pytest.approx(3), pytest.approx(5), pytest.approx(8))
 
 
+def test_states_are_found_from_all_texts(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(hidden_states, "_step", lambda texts, model: read.append({r["text"] for r in texts.select("text").collect()}) or model)
+    for n in (8000, 100):
+        read.clear()
+        hidden_states.train(spark.range(n).selectExpr("id as doc_id", "concat('text ', id) as text"), rounds=4)
+        whole = {f"text {i}" for i in range(n)}
+        assert len(read) == 5 and set().union(*read[:4]) == whole and read[4] == whole
+        assert all(len(x) > min(n - 1, 2700) for x in read)
+
+
 def test_the_longest_url_rule_decides_and_the_model_the_rest(spark):
     urls = ["http://A.Example.org/es/1?x", "https://example.org/en/19#t", "http://notexample.org/es/1", "http://x.com/de/2", "http://example.org", None, "no url", "http://x.net/de/3", "http://x.net/fr/3"]
     urls += [f"http://h{i}.com/{'de' if i % 2 else 'fr'}/{i}" for i in range(200)]
