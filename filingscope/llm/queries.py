@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import (
-    decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, source_mix, training_order,
+    centroids, decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, source_mix, training_order,
     url_filter, web_quality,
 )
 from .rows import in_fold
@@ -83,3 +83,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by three-word shingles and a similarity of 0.85."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding: 40 centroids, five rounds."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))

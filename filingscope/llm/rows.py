@@ -43,6 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of files that the calling job wrote itself in this run and needs no more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit values with all bits well mixed (a bijection)."""
     x = x ^ (x >> np.uint64(31))
@@ -76,17 +82,18 @@ def slices(batches, size: int = 1 << 23):
             at = upto
 
 
-def word_hashes(text: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(text: pa.Array, lower: bool = True, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a string column, each row's first word (one more at the end), two last bytes.
 
-    Null and empty texts have no words. A-Z count as a-z if lower is set.
+    Null and empty texts have no words. A-Z count as a-z if lower is set. gaps says which bytes separate words, the
+    blank among them.
     """
     rows = text.to_pylist()
     rows = [b"" if x is None else x.encode("utf-8", "replace") for x in rows]
     raw = b" ".join([*rows, b""])
     data = np.frombuffer(raw.translate(_LOWER) if lower else raw, np.uint8)
     edges = np.concatenate([[0], np.cumsum([len(x) + 1 for x in rows])]).astype(np.int64)
-    gap = np.concatenate([[True], _IS_SPACE[data], [True]])
+    gap = np.concatenate([[True], gaps[data], [True]])
     starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
     out = np.empty(len(starts), np.uint64)
     at = 0
