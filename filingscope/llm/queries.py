@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import (
-    centroids, decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, source_mix, training_order,
-    url_filter, web_quality,
+    centroids, decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, shingle_join, source_mix,
+    training_order, url_filter, web_quality,
 )
 from .rows import in_fold
 
@@ -88,3 +88,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding: 40 centroids, five rounds."""
     return centroids.cluster(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of links, by five-word shingles and a similarity of 0.8."""
+    return shingle_join.join_similar(_table(spark, folder, "documents"))

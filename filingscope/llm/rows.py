@@ -43,6 +43,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def light(df: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has at most this many; else joins shuffle."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """row, doc_id and text, where row tells all rows apart.
+
+    It is doc_id, unless one is missing or repeats; then rows are numbered and stored, so that they keep their numbers.
+    """
+    n, known = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n == known:
+        return docs.select(F.col("doc_id").alias("row"), "doc_id", "text")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Delete a folder of files that the calling job wrote itself in this run and needs no more."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
