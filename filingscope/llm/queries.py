@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import (
-    centroids, decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, shingle_join, source_mix,
-    training_order, url_filter, web_quality,
+    centroids, decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, shingle_join,
+    signature_search, source_mix, training_order, url_filter, web_quality,
 )
 from .rows import in_fold
 
@@ -93,3 +93,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of links, by five-word shingles and a similarity of 0.8."""
     return shingle_join.join_similar(_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return signature_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
