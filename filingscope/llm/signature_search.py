@@ -28,6 +28,8 @@ GAPS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 LEVELS = np.array([1, 2, 3, 4, 6, 9, 14, 22])
 #: Bits that a term and level set, and rows of the matrix for each of them, which leave a seventh of the bits set.
 BITS, ROWS = 4, 28
+#: Rows of a block of very short texts, so that they seldom seem to hold a rare term.
+LEAST_ROWS = 2048
 _INDEX = "rows binary, doc_ids array<long>, n_terms binary, height int, bits binary, words binary, counts binary"
 
 
@@ -62,7 +64,7 @@ def _blocks(batches):
             docs = np.flatnonzero((kind == k) & (total > 0))
             column = np.full(len(total), -1)
             column[docs] = np.arange(len(docs))
-            height = int(ROWS * entries[docs].max())
+            height = max(LEAST_ROWS, int(ROWS * entries[docs].max()))
             some = entry[column[own[entry]] >= 0]
             places = _places(terms[some], depth[column[own[entry]] >= 0], height)
             bits = np.zeros((height, len(docs)), bool)
@@ -234,8 +236,9 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50, part: int = 1 << 21)
         terms = terms[known]
         query = Query(terms, weights, [np.flatnonzero(np.isin(terms, x)) for x in own.values()], n, length)
 
-        first = blocks.mapInArrow(_highest(query, k), "item int, bound long, doc_id long, row long")
-        first = _exact(docs, query, stored(_ranked(first, "bound", k).select("item", "row")))
+        # More than k, so that k with high exact scores are among them.
+        first = blocks.mapInArrow(_highest(query, 4 * k), "item int, bound long, doc_id long, row long")
+        first = _exact(docs, query, stored(_ranked(first, "bound", 4 * k).select("item", "row")))
         least, last = np.ones(len(own), np.int64), np.full(len(own), 2**63 - 1)
         for r in _ranked(first, "score", k).where(F.col("rank") == k).collect():  # one row for each item
             least[r["item"]], last[r["item"]] = r["score"], 2**63 - 1 if r["doc_id"] is None else r["doc_id"]
