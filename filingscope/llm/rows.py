@@ -48,15 +48,15 @@ def light(df: DataFrame, most: int = 1 << 20) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """row, doc_id and text, where row tells all rows apart.
+def with_row_key(docs: DataFrame, *keep: str) -> DataFrame:
+    """row, doc_id, text and the columns to keep, where row tells all rows apart.
 
     It is doc_id, unless one is missing or repeats; then rows are numbered and stored, so that they keep their numbers.
     """
     n, known = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if n == known:
-        return docs.select(F.col("doc_id").alias("row"), "doc_id", "text")
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+        return docs.select(F.col("doc_id").alias("row"), "doc_id", "text", *keep)
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *keep))
 
 
 def discard(spark: SparkSession, folder: str) -> None:

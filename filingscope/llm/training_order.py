@@ -1,16 +1,18 @@
 """Write documents as token shards in the order in which training reads them.
 
-A keyed Feistel permutation with cycle-walking gives every document its place among all, so the order is random
-but needs no sort of random numbers and no state. Ranges of places become shards. In each, the documents' tokens
-are joined and cut into sequences of one length, which are numbered through all shards. A shard is a plain file of
-fixed-stride records: a reader finds any sequence by multiplication, reads on from there, and can stop and resume
-anywhere.
+A keyed Feistel permutation with cycle-walking deals the documents into groups. Each group's tokens are joined, cut
+into sequences of one length and numbered in a range of the group's own. The same permutation gives every number its
+place among all, so the order is random but needs no state and no count beforehand. Ranges of places become shards, and
+the sequences that exist are numbered through all shards. A shard is a plain file of fixed-stride records: a reader finds any sequence by
+multiplication, reads on from there, and can stop and resume anywhere.
 """
 
 from __future__ import annotations
 
 import base64
+import itertools
 import os
+import re
 import uuid
 import zlib
 
@@ -24,6 +26,10 @@ from .rows import mixed, shared_folder, slices, stored
 
 #: How the byte-level vocabularies split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space is cut into runs of this length at most before it is split.
+_LONG_GAP = re.compile(r"\s{100000}")
+#: Each group numbers its sequences in a range of this size.
+_MOST = 1 << 32
 _encodings: dict = {}
 
 
@@ -54,32 +60,24 @@ def _encoding(ranks: bytes):
     return _encodings[name]
 
 
-def _write(folder: str, shard: int, dtype: str, length: int, end: int, rows):
-    """Write one shard from (doc_id, tokens) rows and give a row for each sequence."""
-    store, path = fs.FileSystem.from_uri(folder)
-    draft, name = f"{path}/{uuid.uuid4().hex}.part", f"{path}/shard-{shard:06d}.bin"
-    record, fill, docs, found = np.full(length, end, dtype), 0, [], []
+def _pieces(text: str):
+    """The text, cut where white space runs on for very long, which would overflow the splitting pattern."""
+    at = 0
+    for run in _LONG_GAP.finditer(text):
+        yield text[at : run.end()]
+        at = run.end()
+    yield text[at:]
 
-    def close(out) -> None:
-        data = record.tobytes()
-        out.write(data)
-        found.append((len(found), fill, list(docs), zlib.crc32(data)))
-        record[:] = end
-        docs.clear()
 
+def _write(folder: str, shard: int, records):
+    """Write one shard from records (bytes) and give each one's CRC-32."""
+    store, path = fs.FileSystem.from_uri(folder)
+    draft, name = f"{path}/{uuid.uuid4().hex}.part", f"{path}/shard-{shard:06d}.bin"
+    found = []
     with store.open_output_stream(draft) as out:
-        for doc, tokens in rows:
-            at = 0
-            while at < len(tokens):
-                n = min(length - fill, len(tokens) - at)
-                record[fill : fill + n] = tokens[at : at + n]
-                docs.append(doc)
-                fill, at = fill + n, at + n
-                if fill == length:
-                    close(out)
-                    fill = 0
-        if fill:
-            close(out)
+        for record in records:
+            out.write(record)
+            found.append(zlib.crc32(record))
     if store.get_file_info(name).type == fs.FileType.NotFound:
         store.move(draft, name)
     else:  # an earlier attempt of this task has written the same bytes
@@ -87,19 +85,73 @@ def _write(folder: str, shard: int, dtype: str, length: int, end: int, rows):
     return found
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """Tokens compressed for a shuffle: low bytes first, then the rest, which are alike."""
+    planes = np.ascontiguousarray(tokens.view(np.uint8).reshape(len(tokens), -1).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * np.dtype(dtype).itemsize, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(-1, n).T).reshape(-1).view(dtype)
+
+
+def _copies_last(rows, most: int = 1 << 25):
+    """Rows (doc_id, tokens) in order, but a row that equals the one before it waits for the end, or till ``most`` bytes wait."""
+    before, waiting, size = None, [], 0
+    for row in rows:
+        if row == before:
+            waiting.append(row)
+            size += len(row[2])
+            if size > most:
+                yield from waiting
+                waiting, size = [], 0
+        else:
+            yield row
+        before = row
+    yield from waiting
+
+
+def _sequences(rows, length: int, dtype: str, end: int):
+    """Cut the joined tokens of rows (doc_id, number of tokens, packed tokens) into sequences: doc_ids, n_tokens, tokens."""
+    record, fill, ids = np.full(length, end, dtype), 0, []
+    for doc, n, data in rows:
+        tokens, at = _unpacked(data, n, dtype), 0
+        while at < n:
+            some = min(length - fill, n - at)
+            record[fill : fill + some] = tokens[at : at + some]
+            ids.append(doc)
+            fill, at = fill + some, at + some
+            if fill == length:
+                yield ids, fill, record
+                fill, ids = 0, []
+    if fill:
+        record[fill:] = end
+        yield ids, fill, record
+
+
+def _in_groups(batches, *columns: str):
+    """The rows of batches as (first column, iterator of the others), for runs of equal first columns."""
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
+    for key, some in itertools.groupby(rows, key=lambda r: r[0]):
+        yield key, (r[1:] for r in some)
+
+
 def write_shards(
     docs: DataFrame, key: int, tokenizer: str | None = None, folder: str | None = None, length: int = 2048, shard_docs: int = 10_000,
 ) -> DataFrame:
     """Write all documents as shards below a new folder and return one row for each sequence.
 
     docs has doc_id and text; other columns are not read. tokenizer is a rank file, by default byte_bpe_50k.tiktoken
-    in TOKENIZER_DIR; the id after its last rank ends every document and fills the last sequence of a shard. folder
-    is where the new folder goes, by default spark.checkpoint.dir. A shard holds about ``shard_docs`` documents.
+    in TOKENIZER_DIR; the id after its last rank ends every document and fills the last sequence of a group. folder
+    is where the new folder goes, by default spark.checkpoint.dir. A shard holds sequences of about ``shard_docs``
+    documents.
 
     Columns: slot (number of the sequence in training order), shard, file, byte_offset, n_bytes, n_tokens (without
-    filling), doc_ids (in order; a document longer than a sequence goes on in the next one) and crc32 of the bytes.
-    A null or empty text is its end token alone. Rows that repeat a doc_id are written each time; rows without
-    one are placed by their text. The order depends on the key and the doc_ids, not on how the table is stored.
+    filling), doc_ids (in order), crc32 of the bytes and origin. A document that is longer than what is left of its
+    sequence goes on in the one with the next origin. A null or empty text is its end token alone. Rows that repeat a
+    doc_id are written each time, and equal ones are kept apart; rows without one are placed by their text. The order
+    depends on the key and the documents, not on how the table is stored.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
@@ -113,56 +165,63 @@ def write_shards(
     shards = max(1, -(-rows // shard_docs))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def dealt(place: np.ndarray, among: int) -> pa.Array:
+        return pa.array(np.minimum((place / among * shards).astype(np.int32), shards - 1))
+
     def encode(batches):
-        encoding, last, copy = _encoding(shared.value), object(), 0
-        for batch in slices(batches):
-            number, again, tokens = [], [], []
+        encoding = _encoding(shared.value)
+        for batch in slices(batches, 1 << 21):
+            number, tokens = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 text = text or ""
-                copy = copy + 1 if doc == last else 0  # copies of a document do not follow each other
-                last = doc
                 number.append(zlib.crc32(text.encode("utf-8", "replace")) % size if doc is None else doc - low)
-                again.append(copy)
-                tokens.append(np.array([*encoding.encode_ordinary(text), end], dtype).tobytes())
-            number, again = np.array(number, np.uint64), np.array(again, np.int64)
-            place = np.zeros(len(number), np.uint64)
-            for c in np.unique(again):
-                place[again == c] = permuted(number[again == c], size, key + int(c))
-            shard = np.minimum((place / size * shards).astype(np.int32), shards - 1)
-            yield pa.record_batch({"shard": pa.array(shard), "place": pa.array(place.astype(np.int64)), "doc_id": batch["doc_id"], "tokens": pa.array(tokens, pa.binary())})
+                parts = [np.array(encoding.encode_ordinary(x), dtype) for x in _pieces(text)]
+                tokens.append(np.concatenate([*parts, np.array([end], dtype)]))
+            place = permuted(np.array(number, np.uint64), size, key)
+            yield pa.record_batch({
+                "part": dealt(place, size), "place": pa.array(place.astype(np.int64)), "doc_id": batch["doc_id"],
+                "n": pa.array([len(x) for x in tokens], pa.int32()), "tokens": pa.array([_packed(x) for x in tokens], pa.binary()),
+            })
+
+    def cut(batches):
+        """Each group's sequences, numbered in a range of the group's own, whose permutation gives their places."""
+        for part, rows in _in_groups(batches, "part", "doc_id", "n", "tokens"):
+            found = enumerate(_sequences(_copies_last(rows), length, dtype, end), part * _MOST)
+            while some := [(i, ids, n, _packed(record)) for i, (ids, n, record) in itertools.islice(found, 512)]:
+                origin, ids, n, data = zip(*some)
+                place = permuted(np.array(origin, np.uint64), shards * _MOST, key + 1)
+                yield pa.record_batch({
+                    "shard": dealt(place, shards * _MOST), "place": pa.array(place.astype(np.int64)), "origin": pa.array(origin, pa.int64()),
+                    "doc_ids": pa.array(ids, pa.list_(pa.int64())), "n_tokens": pa.array(n, pa.int32()), "tokens": pa.array(data, pa.binary()),
+                })
 
     def write(batches):
-        def rows_of(batches):
-            for batch in batches:
-                yield from zip(*(batch[c].to_pylist() for c in ("shard", "doc_id", "tokens")))
-
-        rows, ahead = rows_of(batches), None
-        ahead = next(rows, None)
-        while ahead is not None:
-            shard = ahead[0]
-
-            def own():
-                nonlocal ahead
-                while ahead is not None and ahead[0] == shard:
-                    yield ahead[1], np.frombuffer(ahead[2], dtype)
-                    ahead = next(rows, None)
-
-            found = _write(target, shard, dtype, length, end, own())
-            position, filled, ids, crc = zip(*found)
+        for shard, rows in _in_groups(batches, "shard", "origin", "doc_ids", "n_tokens", "tokens"):
+            about = []
+
+            def records():
+                for *some, data in rows:
+                    about.append(some)
+                    yield _unpacked(data, length, dtype).tobytes()
+
+            crc = _write(target, shard, records())
+            origin, ids, n = zip(*about)
             yield pa.record_batch({
-                "shard": pa.array([shard] * len(found), pa.int32()), "position": pa.array(position, pa.int64()),
-                "n_tokens": pa.array(filled, pa.int32()), "doc_ids": pa.array(ids, pa.list_(pa.int64())), "crc32": pa.array(crc, pa.int64()),
+                "shard": pa.array([shard] * len(crc), pa.int32()), "position": pa.array(range(len(crc)), pa.int64()), "origin": pa.array(origin, pa.int64()),
+                "n_tokens": pa.array(n, pa.int32()), "doc_ids": pa.array(ids, pa.list_(pa.int64())), "crc32": pa.array(crc, pa.int64()),
             })
 
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, "shard int, place long, doc_id long, tokens binary")
-    dealt = encoded.repartitionById(shards, "shard").sortWithinPartitions("shard", "place", "doc_id", "tokens")
-    written = stored(dealt.mapInArrow(write, "shard int, position long, n_tokens int, doc_ids array<long>, crc32 long"))
+    encoded = docs.select("doc_id", "text").mapInArrow(encode, "part int, place long, doc_id long, n int, tokens binary")
+    grouped = encoded.repartitionById(shards, "part").sortWithinPartitions("part", "place", "doc_id", "tokens")
+    sequences = grouped.mapInArrow(cut, "shard int, place long, origin long, doc_ids array<long>, n_tokens int, tokens binary")
+    ordered = sequences.repartitionById(shards, "shard").sortWithinPartitions("shard", "place")
+    written = stored(ordered.mapInArrow(write, "shard int, position long, origin long, n_tokens int, doc_ids array<long>, crc32 long"))
     counts = written.groupBy("shard").agg(F.count("*").alias("n"))  # one row for each file
     first = counts.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("first"))
     stride = length * np.dtype(dtype).itemsize
     return written.join(first, "shard").select(
         (F.col("first") + F.col("position")).alias("slot"), "shard", F.format_string(f"{target}/shard-%06d.bin", "shard").alias("file"),
-        (F.col("position") * stride).alias("byte_offset"), F.lit(stride).alias("n_bytes"), "n_tokens", "doc_ids", "crc32")
+        (F.col("position") * stride).alias("byte_offset"), F.lit(stride).alias("n_bytes"), "n_tokens", "doc_ids", "crc32", "origin")
 
 
 def read_sequences(file: str, position: int = 0, count: int | None = None, length: int = 2048, dtype: str = "<u2") -> np.ndarray:

@@ -11,13 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .rows import slices, word_hashes
 
+#: Bytes of text whose features are computed at once.
+SLICE = 1 << 20
 BUCKETS = 256
 STATISTICS = 10
 _KIND = np.arange(256, dtype=np.uint8)
@@ -99,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sampl
 
     def drawn(df: DataFrame, size: int) -> np.ndarray:
         rows = df.where(chance < min(1.0, sample / max(size, 1))).select("text").mapInArrow(
-            lambda batches: (pa.record_batch({"row": pa.array([x.tobytes() for x in features(b["text"])], pa.binary())}) for b in slices(batches)),
+            lambda batches: (pa.record_batch({"row": pa.array([x.tobytes() for x in features(b["text"])], pa.binary())}) for b in slices(batches, SLICE)),
             "row binary").collect()
         return np.frombuffer(b"".join(sorted(bytes(r["row"]) for r in rows)), np.float32).reshape(-1, BUCKETS + STATISTICS)
 
@@ -110,10 +111,13 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sampl
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Score each whole text: doc_id, score (0 to 1, higher is better) and predicted (1 from 0.5 on)."""
+    """Score each whole text: doc_id, score (0 to 1, higher is better) and predicted (1 from 0.5 on).
+
+    A null text counts as an empty one.
+    """
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             score = model.score(features(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(score, pa.float64()), "predicted": pa.array(score >= 0.5).cast(pa.int32())})
 
@@ -121,11 +125,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The documents, with all their columns, that the model predicts to be good."""
+    """The documents, with all their columns, that the model predicts to be good. A null text counts as an empty one."""
 
-    @F.pandas_udf("boolean")
-    def good(text: pd.Series) -> pd.Series:
-        rows = pa.record_batch({"text": pa.array(text, pa.string(), from_pandas=True)})
-        return pd.Series(np.concatenate([model.score(features(b["text"])) >= 0.5 for b in slices([rows])] or [np.zeros(0, bool)]))
+    def run(batches):
+        for batch in batches:
+            for part in slices([batch], SLICE):
+                yield part.filter(pa.array(model.score(features(part["text"])) >= 0.5))
 
-    return docs.where(good("text"))
+    return docs.mapInArrow(run, docs.schema)

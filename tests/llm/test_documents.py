@@ -301,10 +301,10 @@ def test_shards_hold_every_document_and_can_be_read_from_anywhere(docs, rows):
     assert [r["slot"] for r in found] == list(range(len(found))) and len({r["shard"] for r in found}) == 3
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         encoding = training_order._encoding(file.read())
-    texts, whole = [], {f: training_order.read_sequences(f, length=64) for f in {r["file"] for r in found}}
-    for table in whole.values():
-        tokens = table.reshape(-1)
-        texts += [encoding.decode(x[:-1].tolist()) for x in np.split(tokens, np.flatnonzero(tokens == 50256) + 1)[:-1]]
+    whole = {f: training_order.read_sequences(f, length=64) for f in {r["file"] for r in found}}
+    joined = [whole[r["file"]][r["byte_offset"] // r["n_bytes"]] for r in sorted(found, key=lambda r: r["origin"])]
+    tokens = np.concatenate(joined)
+    texts = [encoding.decode(x[:-1].tolist()) for x in np.split(tokens, np.flatnonzero(tokens == 50256) + 1)[:-1]]
     want = collections.Counter(r[1] for r in rows if r[1])
     assert collections.Counter(x for x in texts if x) == want
     some = found[len(found) // 2]
@@ -315,6 +315,30 @@ def test_shards_hold_every_document_and_can_be_read_from_anywhere(docs, rows):
     assert training_order.write_shards(docs.limit(0), 1).count() == 0
 
 
+def test_sequences_of_a_document_and_copies_part_wherever_they_are_stored(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i, _text(random.Random(i), "aa", 20)) for i in range(60)]
+    long = [(99, _text(random.Random(99), "bb", 2000))]
+    orders = [rows + rows + long, [x for r in rows for x in (r, r)] + long]
+    found = [training_order.write_shards(spark.createDataFrame(x, "doc_id long, text string").coalesce(1), 5, length=64).orderBy("slot").collect() for x in orders]
+    assert [r["crc32"] for r in found[0]] == [r["crc32"] for r in found[1]]
+    assert all(len(set(r["doc_ids"])) == len(r["doc_ids"]) for r in found[0])
+    origins = [r["origin"] for r in found[0]]
+    assert sum(b == a + 1 for a, b in zip(origins, origins[1:])) < len(origins) / 10
+
+
+def test_very_long_blanks_are_written_whole(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    text = "a" + " " * 1_500_000 + "b"
+    found = training_order.write_shards(spark.createDataFrame([(1, text)], "doc_id long, text string"), 1).orderBy("origin").collect()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = training_order._encoding(file.read())
+    tokens = np.concatenate([training_order.read_sequences(r["file"], r["byte_offset"] // r["n_bytes"], 1)[0] for r in found])
+    assert encoding.decode(tokens[: int(np.argmax(tokens == 50256))].tolist()) == text
+
+
 def test_places_are_a_permutation():
     for size in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permuted(np.arange(size), size, 9).tolist()) == list(range(size))
