@@ -72,7 +72,7 @@ def _signed(width: int, bands: int, rows: int):
     """One row for each document: shingle count, a 128-bit hash of the set, the signature and its band keys."""
 
     def run(batches):
-        for batch in slices(batches, 1 << 21):
+        for batch in slices(batches, 1 << 20):
             sets, at = shingle_sets(batch["text"], width)
             count = np.diff(at)
             ranks = super_min_hash(sets, at, bands * rows)
@@ -104,7 +104,7 @@ def _agreement(batches):
 
 def _full_sets(width: int):
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, 1 << 20):
             sets, at = shingle_sets(batch["text"], width)
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.ListArray.from_arrays(at.astype(np.int32), sets.view(np.int64))})
 

@@ -96,6 +96,7 @@ def slices(batches, size: int = 1 << 23):
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
             yield batch.slice(at, upto - at)
             at = upto
+        pa.default_memory_pool().release_unused()  # workers live on between tasks, and would keep it
 
 
 def word_hashes(text: pa.Array, lower: bool = True, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

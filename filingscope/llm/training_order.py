@@ -170,7 +170,7 @@ def write_shards(
 
     def encode(batches):
         encoding = _encoding(shared.value)
-        for batch in slices(batches, 1 << 21):
+        for batch in slices(batches, 1 << 20):
             number, tokens = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 text = text or ""
