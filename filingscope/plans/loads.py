@@ -114,19 +114,16 @@ def ingest_organizations(pages: DataFrame, orgs: DataFrame, states: Sequence[str
 # ---------------------------------------------------------------- filings
 
 
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """Per requested (canonical) EIN, only its latest landed request: fetched_at, then request_id."""
-    d = docs.dropDuplicates(["request_id"]).withColumn("_canon", canonical_ein("ein"))
-    best = d.groupBy("_canon").agg(F.max_by("request_id", F.struct("fetched_at", "request_id")).alias("request_id"))
-    return d.join(best, "request_id", "left_semi").drop("_canon")
-
-
 def filing_arrivals(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid filing rows with seq, rejected rows) of the latest document per EIN."""
-    parsed = parse_filing_documents(latest_documents(docs))
-    valid = parsed.filter(F.col("reject_reason").isNull()).withColumn(
-        "seq", F.struct("fetched_at", "request_id", "elem_index")
-    )
+    """(valid filing rows with seq, rejected rows) of the landed documents.
+
+    Valid rows come from one document per organization, the latest (fetched_at, then request_id) that has any; requests
+    that failed or hold nothing valid don't hide an earlier good one. Rejected rows come from all documents.
+    """
+    parsed = parse_filing_documents(docs.dropDuplicates(["request_id"]))
+    newest = Window.partitionBy("ein").orderBy(F.desc("fetched_at"), F.desc("request_id"))
+    valid = parsed.filter(F.col("reject_reason").isNull()).withColumn("_place", F.rank().over(newest)).where("_place = 1")
+    valid = valid.drop("_place").withColumn("seq", F.struct("fetched_at", "request_id", "elem_index"))
     return valid, parsed.filter(F.col("reject_reason").isNotNull())
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from filingscope.operators import maintenance
 from filingscope.plans import loads, runs
+from filingscope.sources.documents import parse_filing_documents
 from filingscope.sources.warehouse import Warehouse
 
+from . import fixtures as fx
 from .conftest import data_root
 
 STAMPS = ("first_seen_at", "last_refreshed_at", "ingested_at")
@@ -79,13 +83,38 @@ def test_runs_write_tables_and_ledger(spark, scratch_dir):
     assert dry["dry_run"] and not os.path.exists(os.path.join(scratch_dir, "dry", "organizations.parquet"))
 
 
+def test_only_the_latest_document_with_valid_rows_counts(spark):
+    body = lambda revenue: json.dumps({"filings_with_data": [{"tax_prd": 202312, "totrevenue": revenue}]})
+    landed = [(1, fx.A, 200, body(5), 1), (2, fx.A, 200, body(6), 2), (3, fx.A, 404, None, 3), (4, fx.A, 200, '{"filings_with_data": []}', 4),
+              (5, fx.A, 200, '{"filings_with_data": [{"tax_prd": "2023"}]}', 5), (6, fx.B, 500, None, 1)]
+    docs = spark.createDataFrame([(i, e, "u", s, b, dt.datetime(2026, 7, d)) for i, e, s, b, d in landed],
+                                 "request_id long, ein string, source_url string, http_status int, body string, fetched_at timestamp")
+    valid, rejected = loads.filing_arrivals(docs)
+    assert [(r["request_id"], r["totrevenue"]) for r in valid.collect()] == [(2, 6)]
+    assert [(r["request_id"], r["reject_reason"]) for r in rejected.collect()] == [(5, "tax_prd")]
+
+
 def test_parsed_rows_split_into_valid_and_rejected(spark):
     w = Warehouse(spark, os.path.join(data_root(), "odd"))
     valid, rejected = loads.filing_arrivals(w.org_documents)
-    from filingscope.sources.documents import parse_filing_documents
+    parsed = parse_filing_documents(w.org_documents)
+    assert rejected.count() == parsed.where("reject_reason is not null").count()
+    good = parsed.where("reject_reason is null")
+    assert valid.select("ein").distinct().count() == good.select("ein").distinct().count()
+    newest = good.groupBy("ein").agg(F.max_by("request_id", F.struct("fetched_at", "request_id")).alias("request_id"))
+    assert valid.select("ein", "request_id").distinct().exceptAll(newest).count() == 0
+    assert valid.count() == good.join(newest, "request_id", "left_semi").count()
 
-    total = parse_filing_documents(loads.latest_documents(w.org_documents)).count()
-    assert valid.count() + rejected.count() == total
+
+def test_the_ein_report_and_the_rewritten_tables_agree(spark):
+    w = Warehouse(spark, os.path.join(data_root(), "odd"))
+    odd = w.organizations.limit(1).withColumn("ein", F.lit("12 3456789"))
+    tables = [w.organizations.unionByName(odd), w.filings, w.personnel, w.ai_analyses]
+    report = maintenance.canonicalize_table_eins(*tables)
+    kept, rejects = maintenance.canonical_tables(*tables)
+    unreadable = {r["stored_ein"] for r in report.where("canonical is null").collect()}
+    assert "12 3456789" in unreadable and {r["stored_ein"] for r in rejects.collect()} == unreadable
+    assert kept["organizations"].where("ein = '123456789'").count() == 0
 
 
 def test_table_rewrites(spark, scratch_dir):

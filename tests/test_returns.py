@@ -123,3 +123,23 @@ def test_planned_loads_and_pay_differences(spark):
     pages = spark.createDataFrame([], "response_id long, crawl_id long, state string, page int, http_status int, body string, fetched_at timestamp")
     requests = spark.createDataFrame([], "request_id long, ein string, source_url string, http_status int, body string, fetched_at timestamp")
     assert list(map(tuple, loads.load_rejects_summary(pages, requests, table).collect())) == [("return_archives", "xml", 1, 0)]
+
+
+def test_a_damaged_member_is_rejected_alone(spark):
+    whole = {f"r{i}": xml(fx.A, 2023, [(f"PERSON {i}", "CEO", i)]) for i in range(200)}
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in whole.items():
+            z.writestr(name, text)
+        z.writestr("other way", whole["r1"], compress_type=zipfile.ZIP_BZIP2)
+        at = {i.filename: i.header_offset + 30 + len(i.filename) for i in z.infolist()}
+    raw = bytearray(data.getvalue())
+    raw[at["r7"] + 5 : at["r7"] + 40] = b"?" * 35  # damaged on purpose
+    raw[at["r9"] - 32] = 0
+    table = spark.createDataFrame([("x/2024_TEOS_XML_01A.zip", dt.datetime(2026, 1, 1), 9, bytes(raw))],
+                                  "path string, modified_at timestamp, length long, content binary")
+    members = archives.unpack_archives(archives.select_archives(table), 4)
+    assert members.select(F.spark_partition_id()).distinct().count() > 1  # one archive, several tasks
+    found = {r["member_name"]: r for r in archives.parse_members(members).collect()}
+    assert {n for n, r in found.items() if r["status"] != "ok"} == {"r7", "r9"} and len(found) == 201
+    assert {r["zip_error"] is None for r in members.where("member_name not in ('r7', 'r9')").collect()} == {True}
