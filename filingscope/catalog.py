@@ -16,8 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import cohorts, linking, maintenance, metrics, peers, similar_names, summaries, trends
-from .plans import directory, dossiers, loads, report, runs
+from .operators import cohorts, finances, lasting_ids, linking, maintenance, metrics, name_index, peers, similar_names, summaries, trends
+from .plans import directory, dossiers, loads, report, runs, versions
 from .sources import archives, documents, search_pages
 from .sources.warehouse import Warehouse, checkpoint_dir, materialize
 from .streaming import landed as SL
@@ -382,6 +382,34 @@ def publish_warehouse(spark, root):
     return runs.publish_warehouse(spark, root, scratch_folder(spark, "warehouse"))
 
 
+def versioned_loads(spark, root):
+    """The stored tables and the three loads as warehouse versions, and what each version changed."""
+    w = _w(spark, root)
+    warehouse = versions.VersionedWarehouse(spark, scratch_folder(spark, "versions"))
+    versions.start(warehouse, w.organizations, w.filings, w.personnel)
+    versions.load_organizations(warehouse, w.search_pages)
+    versions.load_filings(warehouse, w.org_documents)
+    versions.load_personnel(warehouse, w.return_archives)
+    return versions.history(warehouse)
+
+
+def rekey_personnel(spark, root):
+    return lasting_ids.rekey_personnel(_w(spark, root).personnel)
+
+
+def deficit_runs(spark, root):
+    return finances.deficit_runs(_w(spark, root).filings)
+
+
+def reconcile_officer_pay(spark, root):
+    w = _w(spark, root)
+    return finances.reconcile_officer_pay(w.filings, w.personnel)
+
+
+def name_search_index(spark, root):
+    return name_index.name_search_index(_w(spark, root).organizations)
+
+
 def amended_pay_differences(spark, root):
     w = _w(spark, root)
     return loads.amended_pay_differences(w.return_archives, w.personnel)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import canonical_ein
+from ..operators.lasting_ids import with_new_ids
 from ..operators.linking import enrichment_worklist, worklist_eins
 from ..operators.maintenance import backfill_filing_fields, check_integrity
 from ..operators.metrics import derive_filing_metrics
@@ -281,9 +282,7 @@ PERSON_KEY = ("ein", "tax_prd_yr", "person_name", "title")
 def merge_personnel(current: DataFrame, arrivals: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """Insert arrivals whose key is new; the first arrival wins and current rows never change.
 
-    New ids lie above the current maximum: each task numbers its rows in key
-    order (``monotonically_increasing_id`` after a sort within partitions),
-    which is unique across tasks and stable when a task is re-run.
+    New rows get lasting ids, which follow from their keys: the same load gives the same ids however it is split.
     """
     payload = F.struct("filing_id", "compensation", "related_comp", "other_comp", "hours_per_week", "is_officer",
                        "is_key_employee")
@@ -294,17 +293,8 @@ def merge_personnel(current: DataFrame, arrivals: DataFrame, now: dt.datetime |
 
 
 def _numbered(new: DataFrame, current: DataFrame, now: dt.datetime | str | None) -> DataFrame:
-    """New people as personnel rows, with ids above the current maximum."""
-    base = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_k", F.lit(1))
-    return (
-        new.sortWithinPartitions(*PERSON_KEY)
-        .withColumn("_pos", F.monotonically_increasing_id() + 1)
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(base), "_k", "inner")
-        .withColumn("id", (F.col("_base") + F.col("_pos")).cast("bigint"))
-        .withColumn("ingested_at", _ts(now))
-        .select(*PERSONNEL_OUTPUT)
-    )
+    """New people as personnel rows, with lasting ids that no current row has."""
+    return with_new_ids(new, current).withColumn("ingested_at", _ts(now)).select(*PERSONNEL_OUTPUT)
 
 
 def ingest_personnel(archives: DataFrame, orgs: DataFrame, filings: DataFrame, personnel: DataFrame,

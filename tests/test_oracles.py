@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from filingscope.operators import cohorts, linking, maintenance, metrics, peers, similar_names, summaries, trends
+from filingscope.operators import cohorts, finances, linking, maintenance, metrics, peers, similar_names, summaries, trends
 from filingscope.plans import directory
 from filingscope.sources.warehouse import Warehouse
 
@@ -38,6 +38,8 @@ CASES = {
     "active_filings": (lambda w: trends.active_filings(w.filings), trends.ACTIVE_FILINGS_SQL),
     "revenue_growth_leaders": (lambda w: trends.revenue_growth_leaders(w.filings), trends.REVENUE_GROWTH_LEADERS_SQL),
     "filing_history": (lambda w: trends.filing_history(w.filings), trends.FILING_HISTORY_SQL),
+    "deficit_runs": (lambda w: finances.deficit_runs(w.filings), finances.DEFICIT_RUNS_SQL),
+    "reconcile_officer_pay": (lambda w: finances.reconcile_officer_pay(w.filings, w.personnel), finances.RECONCILE_OFFICER_PAY_SQL),
     "working_set_size": (lambda w: summaries.working_set_size(w.filings), summaries.WORKING_SET_SIZE_SQL),
     "sector_year_summary": (lambda w: summaries.sector_year_summary(w.filings, w.organizations),
                             summaries.SECTOR_YEAR_SUMMARY_SQL),
