@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rows import mixed, slices, stored, word_hashes
+from .rows import mixed, release_memory, slices, stored, word_hashes
 
 
 def shingle_sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +135,7 @@ def _crossing(percent: int):
                 b.extend(ids[linked][first])
                 a.extend([ids[i]] * len(groups))
                 group[np.isin(group, groups)] = group[i]
+        release_memory()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run

@@ -7,6 +7,8 @@ prefix sums over the batch's bytes, so no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,7 @@ _BASE = 0x9E3779B97F4A7C15
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_libc = ctypes.CDLL(None)
 
 
 def in_fold(modulus: int, remainder: int, key: str = "doc_id") -> Column:
@@ -87,6 +90,13 @@ def _power(way: str, n: int) -> np.ndarray:
     return _powers[way][:n]
 
 
+def release_memory() -> None:
+    """Give free memory back to the system. Python workers live on between tasks and would keep it from others."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):  # numpy's arrays, where the C library can do it
+        _libc.malloc_trim(0)
+
+
 def slices(batches, size: int = 1 << 23):
     """Record batches cut so that each holds about this many bytes of its column text at most, or one row."""
     for batch in batches:
@@ -96,7 +106,7 @@ def slices(batches, size: int = 1 << 23):
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
             yield batch.slice(at, upto - at)
             at = upto
-        pa.default_memory_pool().release_unused()  # workers live on between tasks, and would keep it
+        release_memory()
 
 
 def word_hashes(text: pa.Array, lower: bool = True, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rows import mixed, shared_folder, slices, stored
+from .rows import mixed, release_memory, shared_folder, slices, stored
 
 #: How the byte-level vocabularies split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,14 +86,12 @@ def _write(folder: str, shard: int, records):
 
 
 def _packed(tokens: np.ndarray) -> bytes:
-    """Tokens compressed for a shuffle: low bytes first, then the rest, which are alike."""
-    planes = np.ascontiguousarray(tokens.view(np.uint8).reshape(len(tokens), -1).T)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Tokens compressed for a shuffle."""
+    return pa.Codec("zstd", 3).compress(tokens.tobytes(), asbytes=True)
 
 
 def _unpacked(data: bytes, n: int, dtype: str) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, n * np.dtype(dtype).itemsize, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(-1, n).T).reshape(-1).view(dtype)
+    return np.frombuffer(pa.decompress(data, n * np.dtype(dtype).itemsize, "zstd", asbytes=True), dtype)
 
 
 def _copies_last(rows, most: int = 1 << 25):
@@ -210,6 +208,7 @@ def write_shards(
                 "shard": pa.array([shard] * len(crc), pa.int32()), "position": pa.array(range(len(crc)), pa.int64()), "origin": pa.array(origin, pa.int64()),
                 "n_tokens": pa.array(n, pa.int32()), "doc_ids": pa.array(ids, pa.list_(pa.int64())), "crc32": pa.array(crc, pa.int64()),
             })
+        release_memory()
 
     encoded = docs.select("doc_id", "text").mapInArrow(encode, "part int, place long, doc_id long, n int, tokens binary")
     grouped = encoded.repartitionById(shards, "part").sortWithinPartitions("part", "place", "doc_id", "tokens")
