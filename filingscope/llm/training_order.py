@@ -87,7 +87,7 @@ def _write(folder: str, shard: int, records):
 
 def _packed(tokens: np.ndarray) -> bytes:
     """Tokens compressed for a shuffle."""
-    return pa.Codec("zstd", 3).compress(tokens.tobytes(), asbytes=True)
+    return pa.Codec("zstd", 6).compress(tokens.tobytes(), asbytes=True)
 
 
 def _unpacked(data: bytes, n: int, dtype: str) -> np.ndarray:
@@ -185,35 +185,41 @@ def write_shards(
         """Each group's sequences, numbered in a range of the group's own, whose permutation gives their places."""
         for part, rows in _in_groups(batches, "part", "doc_id", "n", "tokens"):
             found = enumerate(_sequences(_copies_last(rows), length, dtype, end), part * _MOST)
-            while some := [(i, ids, n, _packed(record)) for i, (ids, n, record) in itertools.islice(found, 512)]:
+            while some := [(i, ids, n, record.copy()) for i, (ids, n, record) in itertools.islice(found, 2048)]:
                 origin, ids, n, data = zip(*some)
                 place = permuted(np.array(origin, np.uint64), shards * _MOST, key + 1)
-                yield pa.record_batch({
-                    "shard": dealt(place, shards * _MOST), "place": pa.array(place.astype(np.int64)), "origin": pa.array(origin, pa.int64()),
-                    "doc_ids": pa.array(ids, pa.list_(pa.int64())), "n_tokens": pa.array(n, pa.int32()), "tokens": pa.array(data, pa.binary()),
-                })
+                shard = dealt(place, shards * _MOST).to_numpy()
+                for k in np.unique(shard):  # what goes to one shard is compressed together
+                    own = np.flatnonzero(shard == k)
+                    yield pa.record_batch({
+                        "shard": pa.array([k], pa.int32()), "place": pa.array([place[own].astype(np.int64)], pa.list_(pa.int64())),
+                        "origin": pa.array([[origin[i] for i in own]], pa.list_(pa.int64())), "n_tokens": pa.array([[n[i] for i in own]], pa.list_(pa.int32())),
+                        "doc_ids": pa.array([[ids[i] for i in own]], pa.list_(pa.list_(pa.int64()))),
+                        "tokens": pa.array([_packed(np.concatenate([data[i] for i in own]))], pa.binary()),
+                    })
 
     def write(batches):
-        for shard, rows in _in_groups(batches, "shard", "origin", "doc_ids", "n_tokens", "tokens"):
-            about = []
-
-            def records():
-                for *some, data in rows:
-                    about.append(some)
-                    yield _unpacked(data, length, dtype).tobytes()
-
-            crc = _write(target, shard, records())
-            origin, ids, n = zip(*about)
+        """Each shard's sequences, put in order in memory; the permutation keeps shards alike in size."""
+        for shard, rows in _in_groups(batches, "shard", "place", "origin", "n_tokens", "doc_ids", "tokens"):
+            place, origin, n, ids, records = [], [], [], [], []
+            for *some, data in rows:
+                for column, values in zip((place, origin, n, ids), some):
+                    column.extend(values)
+                records.append(_unpacked(data, len(some[0]) * length, dtype))
+            records, order = np.concatenate(records).reshape(-1, length), np.argsort(place)
+            crc = _write(target, shard, (records[i].tobytes() for i in order))
             yield pa.record_batch({
-                "shard": pa.array([shard] * len(crc), pa.int32()), "position": pa.array(range(len(crc)), pa.int64()), "origin": pa.array(origin, pa.int64()),
-                "n_tokens": pa.array(n, pa.int32()), "doc_ids": pa.array(ids, pa.list_(pa.int64())), "crc32": pa.array(crc, pa.int64()),
+                "shard": pa.array([shard] * len(crc), pa.int32()), "position": pa.array(range(len(crc)), pa.int64()),
+                "origin": pa.array([origin[i] for i in order], pa.int64()), "n_tokens": pa.array([n[i] for i in order], pa.int32()),
+                "doc_ids": pa.array([ids[i] for i in order], pa.list_(pa.int64())), "crc32": pa.array(crc, pa.int64()),
             })
         release_memory()
 
     encoded = docs.select("doc_id", "text").mapInArrow(encode, "part int, place long, doc_id long, n int, tokens binary")
     grouped = encoded.repartitionById(shards, "part").sortWithinPartitions("part", "place", "doc_id", "tokens")
-    sequences = grouped.mapInArrow(cut, "shard int, place long, origin long, doc_ids array<long>, n_tokens int, tokens binary")
-    ordered = sequences.repartitionById(shards, "shard").sortWithinPartitions("shard", "place")
+    sequences = grouped.mapInArrow(
+        cut, "shard int, place array<long>, origin array<long>, n_tokens array<int>, doc_ids array<array<long>>, tokens binary")
+    ordered = sequences.repartitionById(shards, "shard").sortWithinPartitions("shard")
     written = stored(ordered.mapInArrow(write, "shard int, position long, origin long, n_tokens int, doc_ids array<long>, crc32 long"))
     counts = written.groupBy("shard").agg(F.count("*").alias("n"))  # one row for each file
     first = counts.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("first"))
