@@ -5,7 +5,10 @@ ledger (with one appended row) into a new output folder; unchanged tables
 are not copied, so a reader takes each table from the newest folder that
 holds it.  Spark's commit protocol makes every table directory appear only
 when all its tasks have finished, and nothing in the input folder is ever
-overwritten, so a failed run leaves the warehouse as it was.
+overwritten, so a failed run leaves the warehouse as it was.  The ledger is
+written last: a folder without it comes from a run that did not finish.
+``plans.versions`` publishes a run's tables together, so that readers need
+no such rule.
 """
 
 from __future__ import annotations
