@@ -40,12 +40,14 @@ def test_a_run_that_stops_half_way_changes_nothing_for_readers(spark, tables, sc
     assert {t: df.count() for t, df in warehouse.tables().items()} == before
     monkeypatch.setattr(versions, "_save", save)
     assert versions.load_filings(warehouse, tables.org_documents) == 1
+    assert versions.load_organizations(warehouse, tables.search_pages) == 2
     found = {(r["version"], r["table_name"]): r for r in versions.history(warehouse).collect()}
-    assert set(found) == {(v, t) for v in (0, 1) for t in before}
+    assert set(found) == {(v, t) for v in (0, 1, 2) for t in before}
     for t in before:
         old, new = found[0, t], found[1, t]
         assert new["rows"] == old["rows"] + new["added"] - new["removed"] and old["rows"] == before[t]
-    assert found[1, "filings"]["added"] > 0 and found[1, "organizations"]["changed"] == 0
+    assert found[1, "organizations"]["changed"] == 0  # refresh marks are no change
+    assert found[2, "organizations"]["added"] > 0 and found[2, "filings"]["added"] == 0
     assert {t: df.count() for t, df in warehouse.tables(0).items()} == before
 
 
