@@ -4,11 +4,16 @@ Payment card numbers that pass their checksum, telephone numbers, social securit
 the names in e-mail addresses and quoted credentials are permuted within their own format by a keyed Feistel
 network: letters stay letters, digits stay digits, a card number keeps a valid checksum, a date stays a date.
 Equal values get equal pseudonyms in every document. Numbers that are no valid value of a kind stay as they are. Everything is a column expression.
+
+Whoever knows the key can reverse the pseudonyms. It is part of the query plan, so plans and event logs of these jobs
+are as secret as the key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: What is looked for, in this order where two could match. Group-free, so that text can be split by them.
@@ -17,19 +22,32 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "date": r"(?<![\w\-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w\-])",
+    "written date": r"(?<![\w.\-/])(?:0?[1-9]|[12]\d|3[01])(?:\.(?:0?[1-9]|1[0-2])\.|-(?:0?[1-9]|1[0-2])-|/(?:0?[1-9]|[12]\d|3[01])/)(?:19|20)\d\d(?![\w\-/]|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?!\w)",
+    "foreign phone": r"(?<![\w+])\+[1-9](?=(?:[ .\-()]{0,2}\d){7})(?:\d{9,14}|\d{0,2}[ .\-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .\-]\d{2,8}){1,5})(?!\w)",
+    "paired phone": r"(?<![\w.+\-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?![\w\-]|[ .]\d)",
     "security": r"(?<![\w\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w\-])",
-    "card": r"(?<!\w)(?:\d{13,19}|\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4})(?!\w)",
+    "card": r"(?<!\w)(?:\d{13,19}|\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5})(?!\w)",
 }
 _ANY = "|".join(PATTERNS.values())
 _ROUNDS = 8
 #: Days from 1900-01-01 to 2099-12-31, 17 * 4297: a Feistel network on these two factors never leaves the range.
 _DAYS = (17, 4297)
+#: Social security numbers: 898 areas (001 to 899 without 666) of 99 groups, each of 9,999 serial numbers.
+_SECURITY = (898 * 99, 9999)
+#: Setting that holds the key. Spark hides settings with this ending in its logs.
+KEY_SETTING = "spark.filingscope.pseudonyms.secret"
+
+
+def configured_key(spark: SparkSession) -> str:
+    """The key in KEY_SETTING; a new random one if it is unset, which links equal values within this run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def _chance(key: str, *of: Column) -> Column:
-    """A non-negative number that depends on the key and these values."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(key), *of), 1)
+    """A number of 60 bits that only the key's owner can tell from these values."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), *[x.cast("string") for x in of]), 256)
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
 def _with(value: Column, then) -> Column:
@@ -100,10 +118,34 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Another date in the same form: year first, or day first (month first if only that is a date), padded or not."""
+    part = lambda i: F.element_at(F.split(value, r"[.\-/]"), i)
+    year_first, month_first = F.length(part(1)) == 4, part(2).cast("int") > 12
+    iso = F.when(year_first, value).otherwise(F.concat_ws(
+        "-", part(3), F.lpad(F.when(month_first, part(1)).otherwise(part(2)), 2, "0"),
+        F.lpad(F.when(month_first, part(2)).otherwise(part(1)), 2, "0")))
     first = F.lit("1900-01-01").cast("date")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    moved = F.date_format(F.date_add(first, _numbers(day, _DAYS, key).cast("int")), "yyyy-MM-dd")
-    return F.when(day.isNull(), value).otherwise(moved)
+    moved = _with(_numbers(F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), first), _DAYS, key), lambda x: F.date_add(first, x.cast("int")))
+    padded, sign = F.length(value) == 10, F.regexp_extract(value, r"[.\-/]", 0)
+
+    def written(x: Column) -> Column:
+        day, month = (F.when(padded, F.date_format(x, two)).otherwise(F.date_format(x, one)) for two, one in (("dd", "d"), ("MM", "M")))
+        ends = F.when(month_first, F.concat(month, sign, day)).otherwise(F.concat(day, sign, month))
+        return F.when(year_first, F.date_format(x, "yyyy-MM-dd")).otherwise(F.concat(ends, sign, F.date_format(x, "yyyy")))
+
+    return F.coalesce(_with(moved, written), value)
+
+
+def _security(value: Column, key: str) -> Column:
+    """Another valid social security number."""
+    part = lambda i: F.element_at(F.split(value, "-"), i).cast("long")
+    area = part(1) - F.when(part(1) > 666, 2).otherwise(1)
+
+    def written(x: Column) -> Column:
+        area = F.floor(x / (99 * 9999)) + 1
+        return F.format_string("%03d-%02d-%04d", area + F.when(area >= 666, 1).otherwise(0), F.floor(x / 9999) % 99 + 1, x % 9999 + 1)
+
+    return _with(_numbers((area * 99 + part(2) - 1) * 9999 + part(3) - 1, _SECURITY, key), written)
 
 
 def _placed(value: Column, kept: Column, change) -> Column:
@@ -125,9 +167,10 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(F.length(quoted) > 0, _placed(value, quoted, change))
         .when(at > 0, F.concat(_placed(name, F.lit(""), change), F.substring(value, at, F.length(value))))
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(value, key))
-        .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, key))
-        .when(F.length(F.regexp_replace(value, r"\D", "")) >= 13, _placed(value, F.lit(""), lambda x: _card(x, key)))
-        .otherwise(_placed(value, F.regexp_extract(value, r"^(\+\d{1,3}[ .\-]?)?", 0), change))
+        .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?([.\-/])\d\d?\2\d{4})$"), _date(value, key))
+        .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _security(value, key))
+        .when(~value.startswith("+") & (F.length(F.regexp_replace(value, r"\D", "")) >= 13), _placed(value, F.lit(""), lambda x: _card(x, key)))
+        .otherwise(_placed(value, F.regexp_extract(value, r"^(\+\d{1,3}[ .\-]?|0)?", 0), change))
     )
 
 

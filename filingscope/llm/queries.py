@@ -51,8 +51,8 @@ def balanced_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data under pseudonyms."""
-    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), "corpus")
+    """Every document with its personal data under pseudonyms, by the key that the session is configured with."""
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), pseudonyms.configured_key(spark))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

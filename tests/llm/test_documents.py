@@ -224,6 +224,45 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     assert re.fullmatch(r'password = "[a-f]{3}\d{3}[a-f]{3}\d{3}"', found[3]) and found[5:] == texts[5:]
 
 
+def test_pseudonyms_of_dates_phones_and_cards_in_other_forms(spark):
+    """All values are made up for this test."""
+    forms = {
+        "31.12.1980": r"\d\d\.\d\d\.(19|20)\d\d", "31/12/1980": r"\d\d/\d\d/(19|20)\d\d", "1.2.1980": r"\d\d?\.\d\d?\.(19|20)\d\d",
+        "12/31/1980": r"(0[1-9]|1[0-2])/\d\d/(19|20)\d\d", "+49 30 1234567": r"\+49 \d\d \d{7}", "+34 612 345 678": r"\+34 \d{3} \d{3} \d{3}",
+        "+33 (0)1 23 45 67 89": None, "01 23 45 67 89": r"0\d \d\d \d\d \d\d \d\d", "+491701234567": r"\+49\d{10}",
+        "3782 822463 10005": r"\d{4} \d{6} \d{5}",
+    }
+    clean = ["31.2.1980", "version 1.2.3", "1/2", "12 345 678", "0.12.34", "3782 822463 10006", "+1 2 3", "666-12-1234"]
+    texts = [f"so {x}, then" for x in [*forms, *clean]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in pseudonyms.pseudonymise(table, "k").orderBy("doc_id").collect()]
+    for (value, form), text in zip(forms.items(), found):
+        if form:
+            assert re.fullmatch(f"so {form}, then", text) and value not in text, (value, text)
+    assert found[len(forms) :] == texts[len(forms) :]
+    same = spark.createDataFrame([(0, "1980-12-31"), (1, "31.12.1980")], "doc_id long, text string")
+    a, b = (r["text"] for r in pseudonyms.pseudonymise(same, "k").orderBy("doc_id").collect())
+    assert a.split("-") == b.split(".")[::-1]
+
+
+def test_security_numbers_stay_valid_and_apart(spark):
+    """The numbers are made up: every 40th area, with the edges of each part."""
+    values = [f"{a:03d}-{g:02d}-{n:04d}" for a in (1, 665, 667, 899, *range(40, 640, 40)) for g in (1, 50, 99) for n in (1, 1234, 9999)]
+    table = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    found = [r["text"] for r in pseudonyms.pseudonymise(table, "k").collect()]
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in found)
+    assert len(set(found)) == len(values) and len(set(found) & set(values)) < 5
+
+
+def test_another_key_gives_other_pseudonyms(spark):
+    table = spark.createDataFrame([(0, "4111111111111111")], "doc_id long, text string")
+    assert len({pseudonyms.pseudonymise(table, k).first()["text"] for k in ("a", "b", "a")}) == 2
+    assert pseudonyms.configured_key(spark) != pseudonyms.configured_key(spark)
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up for the test")
+    assert pseudonyms.configured_key(spark) == "made up for the test"
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark):
     item = " ".join(f"w{i}" for i in range(20))
     texts = ["É, W3 w4-w5; " + " ".join(f"w{i}" for i in range(6, 16)) + " end", "w1 w2 w3", "Only THIS!", None, "x " * 400 + item]
