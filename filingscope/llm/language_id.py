@@ -79,19 +79,23 @@ def _excerpt(text: str) -> str:
 
 
 def _counted(buckets: int):
-    """Training rows, as the distinct buckets of a text and their shares: each whole text and one to six of its words."""
+    """Training rows, as the distinct buckets of a text and their shares: each whole text and one to six of its words.
+
+    A fifth of the texts is held back for calibration, with their words and all their copies.
+    """
 
     def run(batches):
         for batch in slices(batches):
-            langs, ids, shares = [], [], []
-            texts = [(x, y) for x, y in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()) if has_letter(y)]
-            for lang, text in [*texts, *((x, _excerpt(y)) for x, y in texts)]:
+            langs, held, ids, shares = [], [], [], []
+            texts = [(x, y, zlib.crc32(y.encode("utf-8", "replace")) % 5 == 0) for x, y in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()) if has_letter(y)]
+            for lang, text, back in [*texts, *((x, _excerpt(y), back) for x, y, back in texts)]:
                 count = sum((np.bincount(x, minlength=buckets) for x in subwords(text, buckets)), np.zeros(buckets))
                 found = np.flatnonzero(count)
                 langs.append(lang)
+                held.append(back)
                 ids.append(found.astype(np.int32).tobytes())
                 shares.append((count[found] / (count.sum() + _BLANKS)).astype(np.float32).tobytes())
-            yield pa.record_batch({"lang": pa.array(langs, pa.string()), "ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary())})
+            yield pa.record_batch({"lang": pa.array(langs, pa.string()), "held": pa.array(held, pa.bool_()), "ids": pa.array(ids, pa.binary()), "shares": pa.array(shares, pa.binary())})
 
     return run
 
@@ -113,13 +117,12 @@ def train(
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / len(sizes) / n))])
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     chosen = known.where(chance < share[F.col("lang")]).select("lang", "text")
-    rows = chosen.mapInArrow(_counted(buckets), "lang string, ids binary, shares binary").collect()
-    rows = sorted(((r["lang"], bytes(r["ids"]), bytes(r["shares"])) for r in rows))
+    rows = chosen.mapInArrow(_counted(buckets), "lang string, held boolean, ids binary, shares binary").collect()
+    rows = sorted((r["held"], r["lang"], bytes(r["ids"]), bytes(r["shares"])) for r in rows)
     languages = tuple(sorted(sizes))
     rng = np.random.default_rng(seed)
-    data = [(languages.index(lang), np.frombuffer(i, np.int32), np.frombuffer(s, np.float32)) for lang, i, s in rows]
-    data = [data[i] for i in rng.permutation(len(data))]
-    cut = max(1, len(data) * 4 // 5)
+    data = [(languages.index(lang), np.frombuffer(i, np.int32), np.frombuffer(s, np.float32)) for _, lang, i, s in rows]
+    cut = sum(not held for held, *_ in rows) or len(data)  # the rows held back come last
     embed = rng.normal(0, 0.3, (buckets, width)).astype(np.float32)
     layer, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     for epoch in range(epochs):

@@ -1,4 +1,4 @@
-"""Benchmark passages, URL rules and the source mix against plain Python. All texts and URLs are made up for the tests."""
+"""Benchmark passages, URL rules and the source mix against plain Python, and what language models calibrate on. All texts and URLs are made up for the tests."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from filingscope.llm import decontamination, source_mix, url_filter
+from filingscope.llm import decontamination, language_id, source_mix, url_filter
 
 PASSAGE_WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -90,3 +91,14 @@ def test_a_mix_meets_the_targets_that_plain_water_filling_gives(spark):
     for r in mix.groupBy("source").agg(F.first("target").alias("target"), F.first("source_size").alias("size"), F.sum("taken").alias("taken")).collect():
         assert r["size"] == sizes[r["source"]] and abs(r["target"] - want[r["source"]]) < 1e-6 * want[r["source"]]
         assert abs(r["taken"] - r["target"]) <= 0.03 * r["target"]
+
+
+def test_a_text_and_its_words_are_never_on_both_sides_of_the_calibration(spark):
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(9)) for _ in range(60)]
+    docs = spark.createDataFrame([("aa", x) for x in texts for _ in range(3)], "lang string, text string").repartition(4)
+    rows = docs.mapInArrow(language_id._counted(1 << 10), "lang string, held boolean, ids binary, shares binary").collect()
+    rows = {(r["held"], frozenset(np.frombuffer(r["ids"], np.int32).tolist())) for r in rows}
+    within = [(a, b) for a, x in rows for b, y in rows if x < y]  # words and the text they were taken from
+    assert len(within) >= 50 and all(a == b for a, b in within) and {a for a, _ in within} == {True, False}
+    assert len({ids for _, ids in rows}) == len(rows)
