@@ -3,12 +3,11 @@
 Latent states, which settle on languages and kinds of text, follow each other and emit words. Frequent words have
 probabilities of their own in every state. All other words share classes by their ending: a state emits a class,
 and the class emits the word by its count, so every word counts, and unknown ones have their share. Baum-Welch
-steps sum expected counts over all partitions; the scaled forward recursion gives a text's exact likelihood.
+steps sum expected counts over all texts; the scaled forward recursion gives a text's exact likelihood.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass, replace
 
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import shared_folder, slices, stored, word_hashes
+from .rows import discard, shared_folder, slices, stored, word_hashes
 
 CLASSES = 64
 
@@ -104,54 +103,119 @@ def forward(model: WordModel, symbols: np.ndarray, at: np.ndarray) -> np.ndarray
     return out
 
 
-def expected(model: WordModel, symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of these texts: starts, transitions and emissions of each state."""
+def _joints(model: WordModel, symbols: np.ndarray, cut: np.ndarray, opens: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the pieces of a long text have to know of each other.
+
+    For every piece: the shares of the states it begins in, by all earlier pieces; and how likely all later pieces are
+    by the state that the next one begins in, up to a factor. Each piece is followed from every state at once.
+    """
+    k, follow, emit = len(model.start), model.follow.astype(np.float32), model.emit.astype(np.float32)
+    enter, rest = np.repeat(model.start[None].astype(np.float32), len(cut) - 1, 0), np.ones((len(cut) - 1, k), np.float32)
+    inner = np.flatnonzero(np.repeat(count > 1, count))
+    if not len(inner):
+        return enter, rest
+    inner = inner[np.argsort(-np.diff(cut)[inner], kind="stable")]
+    size = np.diff(cut)[inner]
+    through = np.zeros((len(enter), k, k), np.float32)
+    state = np.repeat(np.eye(k, dtype=np.float32)[None], len(inner), 0)
+    for t, n in enumerate(np.searchsorted(-size, -np.arange(size[0]), "left")):
+        through[inner[n : len(state)]] = state[n:]
+        state = state[:n] * emit[symbols[cut[inner[:n]] + t]][:, None]
+        state /= state.sum((1, 2), keepdims=True)
+        state = (state.reshape(-1, k) @ follow).reshape(n, k, k)
+    through[inner[: len(state)]] = state
+    for first, n in zip(opens[count > 1], count[count > 1]):
+        for i in range(first, first + n - 1):
+            share = enter[i] @ through[i]
+            enter[i + 1] = share / share.sum()
+        for i in range(first + n - 1, first, -1):
+            share = through[i] @ rest[i]
+            rest[i - 1] = share / share.sum()
+    return enter, rest
+
+
+def expected(model: WordModel, symbols: np.ndarray, at: np.ndarray, piece: int = 2048) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts of these texts: starts, transitions and emissions of each state.
+
+    Texts of more than ``piece`` symbols are cut, so that their pieces run side by side and memory stays bounded. The
+    counts are those of the uncut texts.
+    """
     k = len(model.start)
     starts, follows, emits = np.zeros(k), np.zeros((k, k)), np.zeros_like(model.emit)
-    for rows in _groups(at, 1 << 18):
-        first, size = at[rows], at[rows + 1] - at[rows]
+    follow, emit, ones = model.follow.astype(np.float32), model.emit.astype(np.float32), np.ones((k, k), np.float32)
+    count = -(-np.diff(at) // piece)
+    opens = np.cumsum(count) - count
+    cut = np.append(np.repeat(at[:-1] - opens * piece, count) + np.arange(count.sum()) * piece, at[-1])
+    enter, rest = _joints(model, symbols, cut, opens, count)
+    goes_on = np.ones((len(enter), 1), bool)
+    goes_on[opens + count - 1] = False
+    is_first = np.zeros(len(enter))
+    is_first[opens] = 1
+    for rows in _groups(cut, 1 << 19):
+        first, size = cut[rows], np.diff(cut)[rows]
         going = np.searchsorted(-size, -np.arange(size[0]), "left")
         edge = np.concatenate([[0], np.cumsum(going)])
         seen = np.concatenate([symbols[first[:n] + t] for t, n in enumerate(going)])
-        shown, ahead, scale = model.emit[seen], np.empty((edge[-1], k)), np.empty(edge[-1])
-        for t, n in enumerate(going):
-            here = slice(edge[t], edge[t + 1])
-            state = (model.start if t == 0 else ahead[edge[t - 1] : edge[t - 1] + n] @ model.follow) * shown[here]
-            scale[here] = state.sum(1)
-            ahead[here] = state / scale[here, None]
-        shown /= scale[:, None]
-        back = np.ones((going[-1], k))
-        for t in range(size[0] - 1, -1, -1):
-            here = slice(edge[t], edge[t + 1])
-            if t < size[0] - 1:
-                n = going[t + 1]
-                later = shown[edge[t + 1] : edge[t + 2]] * back
-                follows += ahead[edge[t] : edge[t] + n].T @ later
-                back = np.ones((going[t], k))
-                back[:n] = later @ model.follow.T
+        shown = emit.take(seen, 0)
+        ahead, state = np.empty_like(shown), enter[rows]
+        for a, b in zip(edge, edge[1:]):
+            now = np.multiply(state[: b - a], shown[a:b], out=ahead[a:b])
+            scale = now @ ones  # the sum over states, once for each of them
+            now /= scale
+            shown[a:b] /= scale
+            state = now @ follow
+        last = ahead[edge[size - 1] + np.arange(len(rows))]
+        ends = np.where(goes_on[rows], rest[rows] @ follow.T, np.float32(1))
+        scale = (last * ends) @ ones
+        ends /= scale
+        follows += (last * goes_on[rows]).T @ (rest[rows] / scale)
+        back = ends[: going[-1]]
+        for t in range(size[0] - 1, 0, -1):
+            n, here, before = going[t], slice(edge[t], edge[t + 1]), edge[t - 1]
+            later = shown[here]
+            later *= back
             ahead[here] *= back
-        starts += ahead[: going[0]].sum(0)
+            follows += ahead[before : before + n].T @ later
+            back = np.concatenate([later @ follow.T, ends[n : going[t - 1]]])
+        ahead[: going[0]] *= back
+        starts += is_first[rows] @ ahead[: going[0]]
         for s in range(k):
             emits[:, s] += np.bincount(seen, ahead[:, s], len(emits))
     return starts, follows * model.follow, emits
 
 
+def _numbered(texts: DataFrame, model: WordModel) -> DataFrame:
+    """The symbols of every text with its end, as bytes of the smallest type that holds them all."""
+    shared, kind = texts.sparkSession.sparkContext.broadcast(model), np.min_scalar_type(len(model.emit) - 1)
+
+    def run(batches):
+        for batch in slices(batches, 1 << 24):
+            words, at, tails = word_hashes(batch["text"])
+            symbols, at = _ended(shared.value, shared.value.symbols(words, tails), at)
+            symbols = symbols.astype(kind)
+            yield pa.record_batch({"symbols": pa.array([symbols[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+
+    return texts.select("text").mapInArrow(run, "symbols binary")
+
+
 def _step(texts: DataFrame, model: WordModel, blend: float = 50.0) -> WordModel:
-    """One Baum-Welch step over a table of texts; expected counts are summed where the texts are."""
+    """One Baum-Welch step over a table of numbered texts; expected counts are summed where the texts are."""
     shared, k = texts.sparkSession.sparkContext.broadcast(model), len(model.start)
+    kind = np.min_scalar_type(len(model.emit) - 1)
 
     def run(batches):
         model, sums = shared.value, None
-        for batch in slices(batches, 1 << 24):
-            words, at, tails = word_hashes(batch["text"])
-            found = expected(model, *_ended(model, model.symbols(words, tails), at))
+        for batch in slices(batches, 1 << 23, "symbols"):
+            rows = batch["symbols"].to_pylist()
+            at = np.cumsum([0, *map(len, rows)]) // kind.itemsize
+            found = expected(model, np.frombuffer(b"".join(rows), kind), at)
             sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
         if sums is not None:
             table = np.concatenate([sums[0][None], sums[1], sums[2]])
             some = np.flatnonzero(table.any(1))
             yield pa.record_batch([pa.array(some), *[pa.array(table[some, s]) for s in range(k)]], names=["line", *[f"s{s}" for s in range(k)]])
 
-    lines = texts.select("text").mapInArrow(run, "line long, " + ", ".join(f"s{s} double" for s in range(k)))
+    lines = texts.select("symbols").mapInArrow(run, "line long, " + ", ".join(f"s{s} double" for s in range(k)))
     lines = lines.groupBy("line").agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(k)]).collect()
     table = np.zeros((1 + k + len(model.emit), k))
     for r in lines:
@@ -162,16 +226,14 @@ def _step(texts: DataFrame, model: WordModel, blend: float = 50.0) -> WordModel:
     return replace(model, start=start / start.sum(), follow=follow / follow.sum(1, keepdims=True), emit=emit / emit.sum(0))
 
 
-def train(docs: DataFrame, states: int = 8, frequent: int = 50_000, least: int = 3000, rounds: int = 12, seed: int = 7) -> tuple[WordModel, DataFrame]:
+def train(docs: DataFrame, states: int = 8, frequent: int = 50_000, rounds: int = 12, seed: int = 7) -> tuple[WordModel, DataFrame]:
     """The model, and the count of every word (word, kind, n), from all texts of docs.
 
-    The ``frequent`` commonest words get probabilities of their own. States are found in ``rounds`` Baum-Welch steps,
-    each over another slice of the texts, so that together they read every text; a last step reads all texts at once.
-    Slices are dealt by hashes of the texts. Those of a small table overlap, so that a step reads at least about
-    ``least`` texts, or all.
+    The ``frequent`` commonest words get probabilities of their own. A first Baum-Welch step turns random states into
+    estimates and ``rounds`` more improve them. Every step reads all texts.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    vocabulary = stored(texts.select("text").mapInArrow(_counted, "word long, kind int, n long").groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n")))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    vocabulary = stored(texts.mapInArrow(_counted, "word long, kind int, n long").groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n")))
     size = F.floor(F.log2("n") * 16)
     steps = sorted(vocabulary.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect(), reverse=True)
     edge, total = 2**62, 0
@@ -192,17 +254,14 @@ def train(docs: DataFrame, states: int = 8, frequent: int = 50_000, least: int =
     model = WordModel(
         top[:, 0].copy(), top[:, 1].astype(np.int64), tokens + n, distinct + (n > 0), n, class_sizes, np.full(states, 1 / states),
         np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(0))
-    # Written once, apart by slice: a step then reads only its own texts.
-    folder = f"{shared_folder(docs.sparkSession)}/slices-{uuid.uuid4().hex}"
-    part = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(rounds)).cast("int")
-    texts.select("text", part.alias("slice")).write.partitionBy("slice").parquet(folder)
-    dealt = docs.sparkSession.read.schema("text string, slice int").parquet(folder)
-    wide = min(rounds, math.ceil(rounds * least / max(n, 1)))
-    for i in range(rounds):
-        model = _step(dealt.where(F.col("slice").isin([(i + k) % rounds for k in range(wide)])), model)
-    path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
-    return _step(texts, model), vocabulary
+    # Words are looked up once; the steps read their numbers.
+    folder = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    _numbered(texts, model).write.parquet(folder)
+    numbered = docs.sparkSession.read.schema("symbols binary").parquet(folder)
+    for _ in range(rounds + 1):
+        model = _step(numbered, model)
+    discard(docs.sparkSession, folder)
+    return model, vocabulary
 
 
 def score(docs: DataFrame, learn: Column, **options) -> DataFrame:

@@ -97,10 +97,10 @@ def release_memory() -> None:
         _libc.malloc_trim(0)
 
 
-def slices(batches, size: int = 1 << 23):
-    """Record batches cut so that each holds about this many bytes of its column text at most, or one row."""
+def slices(batches, size: int = 1 << 23, column: str = "text"):
+    """Record batches cut so that each holds about this many bytes of this column at most, or one row."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))

@@ -12,13 +12,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from filingscope.llm import (
     decontamination, hidden_states, language_id, near_duplicates, pseudonyms, quality_rules, source_mix, training_order,
     url_filter, web_quality,
 )
-from filingscope.llm.rows import in_fold
+from filingscope.llm.rows import in_fold, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, verdict string, n_words string, size int, band int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -311,13 +312,43 @@ def test_likelihoods_match_plain_recursions(docs, rows):
 
 def test_states_are_found_from_all_texts(spark, monkeypatch):
     read = []
-    monkeypatch.setattr(hidden_states, "_step", lambda texts, model: read.append({r["text"] for r in texts.select("text").collect()}) or model)
+
+    def step(texts, model):
+        kind = np.min_scalar_type(len(model.emit) - 1)
+        read.append(sorted(tuple(model.words[np.frombuffer(r[0], kind)[:-1]]) for r in texts.collect()))
+        return model
+
+    monkeypatch.setattr(hidden_states, "_step", step)
     for n in (8000, 100):
         read.clear()
         hidden_states.train(spark.range(n).selectExpr("id as doc_id", "concat('text ', id) as text"), rounds=4)
-        whole = {f"text {i}" for i in range(n)}
-        assert len(read) == 5 and set().union(*read[:4]) == whole and read[4] == whole
-        assert all(len(x) > min(n - 1, 2700) for x in read)
+        words = word_hashes(pa.array([f"text {i}" for i in range(n)]))[0]
+        whole = sorted(map(tuple, words.reshape(n, 2)))
+        assert len(read) == 5 and all(x == whole for x in read)
+
+
+def test_expected_counts_match_a_plain_recursion_however_texts_are_cut():
+    rng = np.random.default_rng(5)
+    emit = rng.random((7, 3)) ** 4
+    model = hidden_states.WordModel(*[np.zeros(0)] * 2, 0, 0, 0, np.zeros(0), np.array([0.6, 0.3, 0.1]), rng.dirichlet([0.3] * 3, 3), emit / emit.sum(0))
+    at = np.cumsum([0, 1, 23, 5, 4, 60, 8, 9])
+    symbols = rng.integers(0, 7, at[-1])
+    starts, follows, emits = np.zeros(3), np.zeros((3, 3)), np.zeros((7, 3))
+    for a, b in zip(at, at[1:]):
+        text, ahead, back = symbols[a:b], [model.start * model.emit[symbols[a]]], [np.ones(3)]
+        for s in text[1:]:
+            ahead.append(ahead[-1] @ model.follow * model.emit[s])
+        for s in text[:0:-1]:
+            back.insert(0, model.follow @ (model.emit[s] * back[0]))
+        whole = ahead[-1].sum()
+        starts += ahead[0] * back[0] / whole
+        for t, s in enumerate(text):
+            emits[s] += ahead[t] * back[t] / whole
+            if t:
+                follows += np.outer(ahead[t - 1], model.emit[s] * back[t]) * model.follow / whole
+    for piece in (1, 4, 1000):
+        for got, right in zip(hidden_states.expected(model, symbols, at, piece), (starts, follows, emits)):
+            assert got == pytest.approx(right, rel=1e-4, abs=1e-5)
 
 
 def test_the_longest_url_rule_decides_and_the_model_the_rest(spark):
